@@ -24,10 +24,21 @@ def duck_views(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _as_tuple(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    arr = np.ma.filled(np.ma.asarray(v, dtype=float), np.nan)
+    return tuple(None if np.isnan(x) else float(x) for x in arr)
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for col in out.columns:
         s = out[col]
+        nonnull = s.dropna()
+        if len(nonnull) and isinstance(nonnull.iloc[0], (list, tuple, np.ndarray)):
+            out[col] = s.map(_as_tuple)
+            continue
         if pd.api.types.is_datetime64_any_dtype(s):
             out[col] = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
         elif s.dtype == object:
