@@ -118,28 +118,79 @@ def _enet_exact(g: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np.ndarra
     return None
 
 
-def _enet_cd(g: np.ndarray, c: np.ndarray, l1: float, l2: float, tol: float = 1e-13, max_iter: int = 200000):
+def _enet_active(g: np.ndarray, c: np.ndarray, l1: float, l2: float, sweeps: int = 25, rounds: int = 400):
+    """Coordinate descent that, after every few sweeps, solves its current sign pattern exactly
+    and stops as soon as that solution meets the optimality conditions."""
     k = len(c)
-    w = np.linalg.solve(g + (l2 + 1e-12) * np.eye(k), c) if l2 > 0 else np.zeros(k)
-    for _ in range(max_iter):
-        delta = 0.0
-        for j in range(k):
-            rho = c[j] - g[j] @ w + g[j, j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (g[j, j] + l2) if g[j, j] + l2 > 0 else 0.0
-            delta = max(delta, abs(new - w[j]))
-            w[j] = new
-        if delta <= tol * (1 + np.abs(w).max()):
-            break
+    h = g + l2 * np.eye(k)
+    diag = np.diag(h)
+    slack = l1 * 1e-9 + 1e-12 * (1.0 + np.abs(c).max())
+    w = np.zeros(k)
+    for _ in range(rounds):
+        for _ in range(sweeps):
+            for j in range(k):
+                if diag[j] <= 0:
+                    w[j] = 0.0
+                    continue
+                rho = c[j] - h[j] @ w + diag[j] * w[j]
+                w[j] = np.sign(rho) * max(abs(rho) - l1, 0.0) / diag[j]
+        act = w != 0
+        cand = np.zeros(k)
+        if act.any():
+            sgn = np.sign(w[act])
+            try:
+                wa = np.linalg.solve(h[np.ix_(act, act)], c[act] - l1 * sgn)
+            except np.linalg.LinAlgError:
+                continue
+            if np.any(np.sign(wa) != sgn):
+                continue
+            cand[act] = wa
+        grad = c - h @ cand
+        if np.all(np.abs(grad[~act]) <= l1 + slack):
+            return cand
     return w
 
 
+def _enet_signs(g: np.ndarray, c: np.ndarray, l1: float, l2: float, rounds: int = 60) -> np.ndarray | None:
+    """Active-set iteration from the ridge solution: solve the current sign pattern, drop
+    coordinates whose sign flips, add inactive ones that violate optimality. Usually done
+    in one or two solves when the L1 penalty is small next to the correlations."""
+    k = len(c)
+    h = g + l2 * np.eye(k)
+    slack = l1 * 1e-9 + 1e-12 * (1.0 + np.abs(c).max())
+    try:
+        w = np.linalg.solve(h, c) if l2 > 0 else np.linalg.lstsq(h, c, rcond=None)[0]
+    except np.linalg.LinAlgError:
+        return None
+    s = np.sign(w)
+    for _ in range(rounds):
+        act = s != 0
+        cand = np.zeros(k)
+        if act.any():
+            try:
+                cand[act] = np.linalg.solve(h[np.ix_(act, act)], c[act] - l1 * s[act])
+            except np.linalg.LinAlgError:
+                return None
+        flipped = act & (np.sign(cand) != s)
+        grad = c - h @ cand
+        violating = ~act & (np.abs(grad) > l1 + slack)
+        if not flipped.any() and not violating.any():
+            return cand
+        s = np.where(flipped, 0.0, s)
+        s = np.where(violating, np.sign(grad), s)
+    return None
+
+
 def _enet(g: np.ndarray, c: np.ndarray, alpha: float, l1_ratio: float) -> np.ndarray:
     l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
+    w = _enet_signs(g, c, l1, l2)
+    if w is not None:
+        return w
     if len(c) <= 6:
         w = _enet_exact(g, c, l1, l2)
         if w is not None:
             return w
-    return _enet_cd(g, c, l1, l2)
+    return _enet_active(g, c, l1, l2)
 
 
 def solve_row(n, mx, my, cxx, cxy, method: str, alpha: float, l1_ratio: float, standardize: bool):
@@ -178,13 +229,14 @@ def fit_from_moments(
     keys: Sequence[str],
     method: str = "ridge",
     alpha: float | str = 1.0,
-    l1_ratio: float = 0.5,
+    l1_ratio: float | str = 0.5,
     standardize: bool = True,
     score: str | None = None,
 ) -> DataFrame:
     """Solve one model per moment row.
 
-    ``alpha`` is a number or the name of a column carrying it. With ``score`` naming an
+    ``method`` is ``ols``, ``ridge``, ``enet`` or the name of a column holding one of them;
+    ``alpha`` and ``l1_ratio`` are numbers or names of columns carrying them. With ``score`` naming an
     array column of feature values, the row is also scored (``prediction``), as in a
     walk-forward backtest where each row holds the moments of the rows before it.
     """
@@ -192,7 +244,12 @@ def fit_from_moments(
     extra = [T.StructField("prediction", T.DoubleType())] if score else []
     schema = T.StructType(passthrough + [T.StructField("n", T.LongType())] + FIT_SCHEMA_FIELDS + extra)
     alpha_col = F.col(alpha) if isinstance(alpha, str) else F.lit(float(alpha))
-    cols = [*keys, *MOMENT_FIELDS, alpha_col.cast("double").alias("fit_alpha")]
+    l1_col = F.col(l1_ratio) if isinstance(l1_ratio, str) else F.lit(float(l1_ratio))
+    method_col = F.lit(method) if method in ("ols", "ridge", "enet") else F.col(method)
+    cols = [
+        *keys, *MOMENT_FIELDS, alpha_col.cast("double").alias("fit_alpha"),
+        l1_col.cast("double").alias("fit_l1"), method_col.alias("fit_method"),
+    ]
     if score:
         cols.append(F.col(score).alias("fit_x"))
     names = [f.name for f in schema.fields]
@@ -201,8 +258,8 @@ def fit_from_moments(
         for pdf in batches:
             out = []
             for r in pdf.to_dict("records"):
-                b, w, m, s = solve_row(r["n"], r["mx"], r["my"], r["cxx"], r["cxy"], method,
-                                       r["fit_alpha"], l1_ratio, standardize)
+                b, w, m, s = solve_row(r["n"], r["mx"], r["my"], r["cxx"], r["cxy"], r["fit_method"],
+                                       r["fit_alpha"], r["fit_l1"], standardize)
                 rec = [r[k] for k in keys] + [int(r["n"]), b, w.tolist(), m.tolist(), s.tolist()]
                 if score:
                     x = np.asarray(r["fit_x"], dtype=float)

@@ -48,13 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep their durable intermediate tables and stream checkpoints there, so
     the setting must point at storage every executor can reach.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running this job"
-        )
+        # The warehouse folder is the session's configured shared storage for tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_ledgercast_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
