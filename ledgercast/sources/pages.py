@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A grid header names a month (Jan, June, Sept, ...); yearly columns such as Dec-Dec do not match.
+MONTH_HEADER = r"^(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*\.?$"
+
 CELL_SCHEMA = T.StructType([
     T.StructField("page_id", T.StringType()), T.StructField("table_index", T.IntegerType()),
     T.StructField("row_no", T.IntegerType()), T.StructField("col_no", T.IntegerType()),
@@ -111,7 +114,7 @@ def observations_from_cells(cells: DataFrame, indicator_of_page: DataFrame) -> D
         "page_id", "indicator", "row_no",
         F.concat_ws(" ", F.substring("month_name", 1, 3), F.col("year")).alias("observed"),
         F.col("text").alias("value"),
-    ).filter(F.lower("month_name").rlike(r"^[a-z]{3}"))
+    ).filter(F.lower(F.trim("month_name")).rlike(MONTH_HEADER))
     out = pairs.unionByName(grid_obs)
     return out.filter(F.col("observed").isNotNull() & F.col("value").isNotNull()).select(
         "indicator", "observed", "value"
