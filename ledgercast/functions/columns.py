@@ -194,3 +194,8 @@ def months_between_int(later: str | Column, earlier: str | Column) -> Column:
     """Whole months from ``earlier`` to ``later`` for first-of-month dates."""
     a, b = c(later), c(earlier)
     return (F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))
+
+
+def interactions(pairs: list[tuple[str, str]]) -> list[Column]:
+    """Products of feature pairs, named ``a_x_b``."""
+    return [(c(a) * c(b)).alias(f"{a}_x_{b}") for a, b in pairs]

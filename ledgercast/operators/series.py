@@ -131,3 +131,19 @@ def month_steps(df: DataFrame, start: str, n: int, first: int = 1) -> DataFrame:
     return df.withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(first + n - 1)))).withColumn(
         "month", F.add_months(F.col(start), F.col("step"))
     )
+
+
+def keep_changes(df: DataFrame, col: str, keys: Sequence[str], order: str = "month") -> DataFrame:
+    """Rows whose ``col`` differs from the row before in their series (the first row, and rows
+    where either side is null, count as changes): a run of repeated values keeps its first row."""
+    out = df.withColumn("__prev", F.lag(c(col)).over(ordered(keys, order)))
+    prev = F.col("__prev")
+    return out.filter(~c(col).eqNullSafe(prev) | prev.isNull() | c(col).isNull()).drop("__prev")
+
+
+def impute_mean(df: DataFrame, cols: Sequence[str], keys: Sequence[str], train: str | Column | None = None) -> DataFrame:
+    """Null values of ``cols`` replaced by their series mean, taken over the rows where
+    ``train`` holds (all rows when it is None), so that test rows never inform the fill."""
+    w = Window.partitionBy(*keys)
+    mask = F.lit(True) if train is None else c(train)
+    return df.withColumns({x: F.coalesce(F.col(x), F.avg(F.when(mask, F.col(x))).over(w)) for x in cols})
