@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,28 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
 
-def publish(reports: dict[str, DataFrame], out: str, run_id: str | None = None) -> DataFrame:
-    """Write each report to ``out/<name>/run=<run_id>`` and return (report, run, path, rows)."""
+def publish(
+    reports: dict[str, DataFrame], out: str, run_id: str | None = None, parallel: int = 4
+) -> DataFrame:
+    """Write each report to ``out/<name>/run=<run_id>`` and return (report, run, path, rows).
+
+    Reports are independent Spark jobs, so up to ``parallel`` of them are submitted at
+    once from driver threads; the scheduler then interleaves their tasks instead of
+    leaving executors idle between small jobs.
+    """
     run_id = run_id or new_run_id()
     spark = next(iter(reports.values())).sparkSession
-    rows = []
-    for name, df in reports.items():
+
+    def write(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         path = f"{out.rstrip('/')}/{name}/run={run_id}"
         df.write.mode("errorifexists").parquet(path)
-        rows.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("report"), F.lit(run_id).alias("run"), F.lit(path).alias("path"), "rows"
-            )
+        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(run_id).alias("run"), F.lit(path).alias("path"), "rows"
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(write, reports.items()))
     out_df = rows[0]
     for r in rows[1:]:
         out_df = out_df.unionByName(r)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import ALL_SEGMENT_CODES, segment_code
 from ledgercast.operators.series import month_steps, running_sum, take_last
+from ledgercast.session import cut_lineage
 from ledgercast.sources.ledger import read_current_ledger, recorded_months
 from ledgercast.sources.schedule import probable_new_work, read_schedule
 from ledgercast.sources.tables import read_table
@@ -392,8 +393,14 @@ def probable_new_work_job(spark: SparkSession, root: str) -> DataFrame:
     return probable_new_work(read_schedule(spark, root))
 
 
+def shared_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The current ledger materialized once in the checkpoint folder, for jobs that read it
+    several times: its dedupe is a full shuffle of the feed, done once instead of per use."""
+    return cut_lineage(read_current_ledger(spark, root))
+
+
 def backlog_projection_job(spark: SparkSession, root: str) -> DataFrame:
-    current = read_current_ledger(spark, root)
+    current = shared_ledger(spark, root)
     patched = patch_live_backlog(current, read_table(spark, root, "live_backlog"))
     return backlog_projection(
         current, patched, seasonal_revenue_forecast(current), probable_new_work(read_schedule(spark, root))
@@ -435,7 +442,7 @@ def staffing_demand_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_backlog_job(spark: SparkSession, root: str) -> DataFrame:
-    current = read_current_ledger(spark, root)
+    current = shared_ledger(spark, root)
     schedule = read_schedule(spark, root)
     forecast = seasonal_revenue_forecast(current)
     patched = patch_live_backlog(current, read_table(spark, root, "live_backlog"))

@@ -63,13 +63,15 @@ def write_schedule_table(typed: DataFrame, path: str) -> None:
     )
 
 
-def first_rows(schedule: DataFrame) -> DataFrame:
-    """Each contract's first row (smallest ``seq``), over the whole table.
+def first_rows(schedule: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each contract's first row (smallest ``seq``), over the whole table, with ``columns``
+    (all of them when None).
 
     ``min`` over a struct led by ``seq`` is combined map-side, so a contract with
-    very many rows is reduced before the shuffle.
+    very many rows is reduced before the shuffle. Naming only the needed columns
+    keeps the rest (such as the long free-text description) out of the scan.
     """
-    cols = [c for c in schedule.columns if c not in ("seq", "contract")]
+    cols = [c for c in (columns or schedule.columns) if c not in ("seq", "contract")]
     first = schedule.groupBy("contract").agg(
         F.min(F.struct("seq", *cols)).alias("r")
     )
@@ -82,7 +84,8 @@ def probable_new_work(schedule: DataFrame) -> DataFrame:
     First rows whose weighted amount is null contribute nothing, even if later rows
     of the contract carry values. A null code is its own group.
     """
-    firsts = first_rows(with_codes(schedule) if "segment_code" not in schedule.columns else schedule)
+    coded = with_codes(schedule) if "segment_code" not in schedule.columns else schedule
+    firsts = first_rows(coded, ["firm_id", "month", "segment_code", "weighted_amount"])
     return (
         firsts.filter(F.col("weighted_amount").isNotNull())
         .groupBy("firm_id", "month", "segment_code")
