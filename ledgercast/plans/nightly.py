@@ -70,7 +70,9 @@ def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
 def revenue_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All revenue, backlog, staffing, bonding and long-range reports, sharing their inputs."""
     current = cut_lineage(read_current_ledger(spark, root))
-    schedule = cut_lineage(read_schedule(spark, root))
+    # The schedule is the largest input: each report re-reads only the columns it needs from
+    # the landed parquet instead of materializing a full copy of the table.
+    schedule = read_schedule(spark, root)
     live = read_table(spark, root, "live_backlog")
     forecast = cut_lineage(revenue.seasonal_revenue_forecast(current))
     patched = revenue.patch_live_backlog(current, live)
