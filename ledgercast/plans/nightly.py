@@ -83,7 +83,7 @@ def revenue_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     capacity = revenue.bonding_capacity(bonded, schedule, anchor, read_table(spark, root, "firms"))
     feats = cut_lineage(ledger_revenue_features(current, live))
     rows = revenue_model_rows(feats)
-    plan_feats = revenue_long.read_revenue_plan_features(spark, root)
+    plan_feats = revenue_long.read_revenue_plan_features(spark, root, feats)
     return {
         "revenue_timeline": revenue.revenue_timeline(current, forecast),
         "backlog_projection": revenue.backlog_projection(current, patched, forecast, probable),
@@ -108,7 +108,7 @@ def revenue_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def profit_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Gross profit backtests, projections, long-range and seasonal reports."""
     current = cut_lineage(read_current_ledger(spark, root))
-    feats = profit.read_profit_features(spark, root)
+    feats = profit.read_profit_features(spark, root, current)
     cells = read_table(spark, root, "workbook_cells")
     report = ledger_reports.seasonal_profit_report(current)
     return {
