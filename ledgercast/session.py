@@ -19,7 +19,11 @@ def build_session(
     """Create (or reuse) a session tuned for these jobs.
 
     AQE stays on so that shuffle partitions are coalesced and skewed joins are
-    split at run time; the web UI is off because the jobs run unattended.
+    split at run time; the web UI is off because the jobs run unattended. The
+    smallest coalesced partition is lowered from 1 MB to 256 KB: model tables
+    (moments, folds, origins) are small in bytes but each row costs a solve in
+    Python, so they should still spread over every core. Large shuffles are
+    sized by the advisory partition size and are not affected.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +32,7 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
