@@ -29,7 +29,6 @@ from ledgercast.session import cut_lineage, table_path
 LEAST_COSINE = 0.95
 LISTS_A_VECTOR = 20
 MISSED = 0.001
-_MARK_WORDS = 8  # a vector's lists, hashed to 512 bits
 _SEED = 7
 
 
@@ -37,7 +36,7 @@ class Projections:
     """Random directions, how far out a vector must lie to be listed, and the calibrated count."""
 
     def __init__(self, size: int, vectors: int, least_cosine: float = LEAST_COSINE):
-        self.count = int(np.clip(16 * np.sqrt(vectors), 256, 65_536))
+        self.count = int(np.clip(32 * np.sqrt(vectors), 256, 65_536))
         draw = np.random.default_rng(_SEED)
         self.directions = draw.standard_normal((size, self.count), dtype=np.float32)
         self.directions /= np.linalg.norm(self.directions, axis=0)
@@ -45,28 +44,19 @@ class Projections:
         away = draw.standard_normal((1_000, size))
         away = _unit(away - (away * first).sum(axis=1, keepdims=True) * first)
         second = least_cosine * first + np.sqrt(1 - least_cosine**2) * away
-        values = np.abs(first.astype(np.float32) @ self.directions)
-        self.least = float(np.quantile(values, 1 - min(0.5, LISTS_A_VECTOR / self.count)))
+        a, b = first.astype(np.float32) @ self.directions, second.astype(np.float32) @ self.directions
+        self.least = float(np.quantile(np.abs(a), 1 - min(0.5, LISTS_A_VECTOR / self.count)))
         # two vectors this similar differ by more than the window on no direction at all
         self.window = float(np.sqrt(2 - 2 * least_cosine)) + 1e-6
-        shared = np.bitwise_count(self.marks(self.lists(first)[0], 1_000) & self.marks(self.lists(second)[0], 1_000))
-        self.least_shared = max(1, int(np.quantile(shared.sum(axis=1), MISSED, method="lower")))
+        shared = ((np.minimum(a, b) >= self.least) | (np.maximum(a, b) <= -self.least)).sum(axis=1)
+        self.least_shared = max(1, int(np.quantile(shared, MISSED, method="lower")))
 
-    def lists(self, units: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-        """(row, list) of every entry, and the projection it is sorted by."""
+    def lists(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, list and sort value of every entry, by row and list. A direction has a list at each end."""
         values = units.astype(np.float32) @ self.directions
         rows, at = np.nonzero(np.abs(values) >= self.least)
         found = values[rows, at]
-        return (rows, 2 * at + (found > 0)), np.abs(found)
-
-    @staticmethod
-    def marks(entries: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
-        """Each row's lists as bits."""
-        rows, lists = entries
-        bits = (lists.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(55)
-        marks = np.zeros((n, _MARK_WORDS), dtype=np.uint64)
-        np.bitwise_or.at(marks, (rows, (bits >> np.uint64(6)).astype(int)), np.uint64(1) << (bits & np.uint64(63)))
-        return marks
+        return rows, (2 * at + (found > 0)).astype(np.int32), np.abs(found)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -81,19 +71,40 @@ def _entries(projections: dict[int, Projections]):
             for size, rows in batch.groupby(batch["vector"].map(len)):
                 for k in range(0, len(rows), 1_000):
                     part = rows.iloc[k:k + 1_000]
-                    entries, values = projections[size].lists(_unit(np.stack(part["vector"].to_numpy())))
-                    marks = projections[size].marks(entries, len(part))
-                    packed = np.array([row.tobytes() for row in marks], dtype=object)
+                    row, lists, values = projections[size].lists(_unit(np.stack(part["vector"].to_numpy())))
+                    own = np.split(lists, np.searchsorted(row, np.arange(1, len(part))))
+                    packed = np.array([x.tobytes() for x in own], dtype=object)
                     yield pd.DataFrame({
-                        "size": size, "list": entries[1], "value": values,
-                        "id": part["id"].to_numpy()[entries[0]], "marks": packed[entries[0]],
+                        "size": size, "list": lists, "value": values,
+                        "id": part["id"].to_numpy()[row], "lists": packed[row],
                     })
 
     return enter
 
 
+def _padded(lists: pd.Series) -> np.ndarray:
+    """Each row's lists in ascending order, then -1."""
+    sizes = lists.map(len).to_numpy() // 4
+    out = np.full((len(lists), sizes.max()), -1, dtype=np.int32)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(lists), dtype=np.int32)
+    return out
+
+
+def _shared(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair of rows: how many lists both are in, and the first of them."""
+    count, first = np.zeros(len(left), dtype=np.int32), np.full(len(left), -1, dtype=np.int32)
+    for column in right.T:
+        hit = (left == column[:, None]).any(axis=1) & (column >= 0)
+        first[hit & (count == 0)] = column[hit & (count == 0)]
+        count += hit
+    return count, first
+
+
 def _collisions(projections: dict[int, Projections]):
-    """Function that reads sorted lists and yields the pairs that share enough of them."""
+    """Function that reads sorted lists and yields the pairs that share enough of them.
+
+    A pair that meets in many lists is yielded in the first of them only.
+    """
     rules = {size: (p.window, p.least_shared) for size, p in projections.items()}
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,24 +115,22 @@ def _collisions(projections: dict[int, Projections]):
             if not len(rows):
                 continue
             size, lists, value, ids = (rows[c].to_numpy() for c in ("size", "list", "value", "id"))
-            marks = np.frombuffer(b"".join(rows["marks"]), dtype=np.uint64).reshape(-1, _MARK_WORDS)
-            window = np.array([rules[s][0] for s in np.unique(size)])[np.unique(size, return_inverse=True)[1]]
-            shared = np.array([rules[s][1] for s in np.unique(size)])[np.unique(size, return_inverse=True)[1]]
+            own = _padded(rows["lists"])
+            window, least = np.array([rules[s] for s in size]).T
             right = np.arange(max(1, old), len(rows))  # pairs among carried rows are done
             for back in range(1, len(rows)):
                 right = right[right >= back]
                 left = right - back
                 near = (lists[left] == lists[right]) & (size[left] == size[right])
-                near &= value[right] - value[left] <= window[right]
-                right, left = right[near], left[near]
+                right = right[near & (value[right] - value[left] <= window[right])]
                 if not len(right):
                     break
-                enough = np.bitwise_count(marks[left] & marks[right]).sum(axis=1) >= shared[right]
-                if enough.any():
-                    a, b = ids[left[enough]], ids[right[enough]]
+                count, first = _shared(own[right - back], own[right])
+                found = right[(count >= least[right]) & (first == lists[right])]
+                if len(found):
+                    a, b = ids[found - back], ids[found]
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            open_rows = (lists == lists[-1]) & (size == size[-1]) & (value >= value[-1] - window[-1])
-            carried = rows[open_rows]
+            carried = rows[(lists == lists[-1]) & (size == size[-1]) & (value >= value[-1] - window[-1])]
 
     return read
 
@@ -137,9 +146,9 @@ def near_vector_links(vectors: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``vectors`` (id, vector; all distinct and usable) that are similar enough."""
     sizes = dict(vectors.groupBy(F.size("vector")).count().collect())
     projections = {size: Projections(size, count) for size, count in sizes.items()}
-    entries = vectors.mapInPandas(_entries(projections), "size int, list int, value float, id long, marks binary")
+    entries = vectors.mapInPandas(_entries(projections), "size int, list int, value float, id long, lists binary")
     lists = entries.repartition("size", "list").sortWithinPartitions("size", "list", "value")
-    pairs = lists.mapInPandas(_collisions(projections), "a long, b long").distinct()
+    pairs = lists.mapInPandas(_collisions(projections), "a long, b long")
     left = vectors.select(F.col("id").alias("a"), F.col("vector").alias("va"))
     right = vectors.select(F.col("id").alias("b"), F.col("vector").alias("vb"))
     return pairs.join(left, "a").join(right, "b").where(_cosine("va", "vb") >= LEAST_COSINE).select("a", "b")
