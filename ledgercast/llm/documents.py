@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     ``folder`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
+def sliced(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The same column in small pieces, so that what a function makes of long texts stays small."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.iloc[k:k + rows]

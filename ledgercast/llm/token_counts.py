@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgercast.llm.documents import read_documents, tokenizer_file, whole_text
+from ledgercast.llm.documents import read_documents, sliced, tokenizer_file, whole_text
 
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 512
 MAX_TOKENS = 2_048
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 200_000
 _LONG_WORD = 64
 
 
@@ -101,7 +101,7 @@ def token_count(text: Column, tokenizer_json: bytes) -> Column:
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = _counter(tokenizer_json)
-        for texts in batches:
+        for texts in sliced(batches):
             yield pd.Series(counter.counts(texts.tolist()), dtype="int64")
 
     return count(text)
