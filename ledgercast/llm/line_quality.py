@@ -6,8 +6,8 @@ forward-backward pass gives each line's probability of being good, and the docum
 their mean, weighted by line length.
 
 Labels exist for documents only, so in training every line carries its document's label. The field
-is fitted on a bounded sample: at most ``TRAIN_ROWS`` labelled documents of at most ``TRAIN_LINES``
-lines, chosen by a hash of their id. Scores read whole texts and nothing else about a document.
+is fitted on a bounded sample: ``TRAIN_ROWS`` labels, chosen by a hash of their document's id, and of
+their documents those with at most ``TRAIN_LINES`` lines. Scores read whole texts and nothing else about a document.
 
 A null or empty text is one empty line and gets the score of such a line. Labels that are null or
 belong to no document are ignored; without any labels every score is 0.5.
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.llm.documents import read_documents, whole_text
+from ledgercast.llm.documents import read_documents, sliced, whole_text
 from ledgercast.session import table_path
 
 TRAIN_ROWS = 4_000
@@ -158,9 +158,10 @@ def held_out(row_id: Column) -> Column:
 def train_on(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> LineField:
     """Fits the field on a bounded sample of the labelled documents that are not held out."""
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    sample = usable.distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
     short = docs.where(F.size(F.split(whole_text(), "\n")) <= TRAIN_LINES).select("doc_id", whole_text().alias("text"))
-    sample = short.join(usable, "doc_id").orderBy(F.xxhash64("doc_id"), "text", "quality").limit(max_rows).collect()
-    return fit_line_field([row["text"] for row in sample], [row["quality"] for row in sample])
+    rows = sorted(short.join(F.broadcast(sample), "doc_id").collect())  # the sample has max_rows rows at most
+    return fit_line_field([row["text"] for row in rows], [row["quality"] for row in rows])
 
 
 def quality_score(text: Column, field: LineField) -> Column:
@@ -168,9 +169,8 @@ def quality_score(text: Column, field: LineField) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            parts = [texts.iloc[k:k + 512].tolist() for k in range(0, len(texts), 512)]
-            yield pd.Series(np.concatenate([field.score(part) for part in parts]) if parts else [], dtype="float64")
+        for texts in sliced(batches):
+            yield pd.Series(field.score(texts.tolist()))
 
     return score(text)
 
