@@ -6,10 +6,10 @@ the prefix. Documents with the same prefix and set size are collapsed into one g
 meet at the shingles of their prefixes.
 
 Meeting groups are compared in two passes, because a group of near copies meets at many shingles
-and in as many pairs as the square of its size. The first pass compares each group only with the
-first group at every shingle; that joins most copies. The second pass takes all pairs that are not
-yet connected: it counts the prefix shingles that two members share, drops pairs that this count
-rules out, and verifies the others on their whole texts. No link between unconnected documents is
+and in as many pairs as the square of its size. The first pass compares each group only with the most
+typical group at every shingle; that joins most copies. The second pass takes all pairs that are not
+yet connected. Both passes drop pairs that set sizes, the places of the common shingle or a few
+parity bits of each set rule out, and verify the others on their whole texts. No link between unconnected documents is
 lost, and none that could not change a component is computed.
 
 Shingles are compared by 64-bit hashes. A document of one to four words has one shingle, its whole
@@ -35,10 +35,11 @@ SHINGLE_WORDS = 5
 #: Similarity as intersection over union, in hundredths.
 LEAST_JACCARD = 80
 #: Shingles whose frequency the order knows. The others count as rare, which changes no result.
-MAX_FREQUENT = 500_000
+MAX_FREQUENT = 250_000
 MAX_BROADCAST_IDS = 1_000_000
 _BLOCK_WORDS = 50_000
 _LONG_WORD = 1_000
+_LEAST_PARITY_BITS = 128
 
 _CODES = np.random.default_rng(11).integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -87,27 +88,42 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def frequent_shingles(docs: DataFrame, text: str) -> pd.DataFrame:
-    """The shingles that several different texts of one batch share, with their summed counts.
+    """The shingles that different texts of one batch share, with their summed counts.
 
     A shingle that is frequent in the whole table is so in many batches, so it is found at any size.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t) for t in batch["text"].unique()]
-            found, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({"shingle": found[counts > 2], "n": counts[counts > 2]})
+            every = np.concatenate([shingles(t) for t in batch["text"].unique()] or [np.zeros(0, np.int64)])
+            every.sort()
+            found, again = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+            yield pd.DataFrame({"shingle": found, "n": again + 1})
 
     counted = docs.select(whole_text(text).alias("text")).mapInPandas(count, "shingle long, n long")
     summed = counted.groupBy("shingle").agg(F.sum("n").alias("n"))
     return summed.orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).toPandas().sort_values("shingle")
 
 
-SKETCH = "n int, whole binary, start binary, prefix array<long>"
+def _parity(hashes: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Level of a set, its parity bits there, and those of the level below."""
+    level, bits = 1, 4 * _LEAST_PARITY_BITS
+    while bits < len(hashes):
+        level, bits = level + 1, 4 * bits
+    turns = np.bincount(hashes & (bits - 1), minlength=bits) & 1
+    folded = turns.reshape(4, -1).sum(axis=0) & 1
+    return level, *(np.packbits(x.astype(np.uint8)).view(np.int64) for x in (turns, folded))
+
+
+SKETCH = "n int, whole binary, start binary, level int, parity array<long>, folded array<long>, prefix array<long>"
 
 
 def _sketch(text: Column, frequent: pd.DataFrame) -> Column:
-    """Set size, digests of the set and of its prefix, and the prefix."""
+    """Set size, digests of the set and of its prefix, parity bits, and the prefix.
+
+    Each shingle turns over one parity bit. There are as many bits as shingles, or up to four times as
+    many; ``folded`` has the bits of the level below, to compare with a set of fewer shingles.
+    """
     known, counts = frequent["shingle"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
 
     @F.pandas_udf(SKETCH)
@@ -117,12 +133,13 @@ def _sketch(text: Column, frequent: pd.DataFrame) -> Column:
             hashes = shingles(text)
             n = len(hashes)
             whole = xxhash.xxh3_128_digest(hashes.tobytes())
+            level, parity, folded = _parity(hashes)
             if len(known) and n:
                 at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 hashes = hashes[np.argsort(np.where(known[at] == hashes, counts[at], 0), kind="stable")]
             prefix = hashes[:n - -(-LEAST_JACCARD * n // 100) + 1] if n else hashes
-            rows.append((n, whole, xxhash.xxh3_128_digest(prefix.tobytes()), prefix))
-        return pd.DataFrame(rows, columns=["n", "whole", "start", "prefix"])
+            rows.append((n, whole, xxhash.xxh3_128_digest(prefix.tobytes()), level, parity, folded, prefix))
+        return pd.DataFrame(rows, columns=["n", "whole", "start", "level", "parity", "folded", "prefix"])
 
     return sketch(text)
 
@@ -151,41 +168,58 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return cut_lineage(both.select("a", "b").distinct())
 
 
-def _could_be_similar(n_a: str, n_b: str, shared: str) -> Column:
-    """Whether sets of these sizes, whose prefixes share so many shingles, can be similar enough."""
-    a, b = F.col(n_a).cast("long"), F.col(n_b).cast("long")
-    needed = F.lit(LEAST_JACCARD) * (a + b) / (100 + LEAST_JACCARD)
-    after_prefix = F.ceil(F.lit(LEAST_JACCARD) * F.greatest(a, b) / 100) - 1
-    return (100 * F.least(a, b) >= LEAST_JACCARD * F.greatest(a, b)) & (F.col(shared) + after_prefix >= needed - 1e-6)
+def _needed(n_a: str, n_b: str) -> Column:
+    """Shingles that two similar sets of these sizes have in common at least."""
+    return F.ceil(F.lit(LEAST_JACCARD) * (F.col(n_a) + F.col(n_b)) / (100 + LEAST_JACCARD) - 1e-9)
+
+
+def _possible(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sizes and parity bits allow them to be similar enough.
+
+    Sets differ in at least as many shingles as their parity bits differ.
+    """
+    for end in "ab":
+        side = sketched.select(*[F.col(c).alias(f"{c}_{end}") for c in ("id", "n", "level", "parity", "folded")])
+        pairs = pairs.join(side, F.col(end) == F.col(f"id_{end}"))
+    a = F.when(F.col("level_a") > F.col("level_b"), F.col("folded_a")).otherwise(F.col("parity_a"))
+    b = F.when(F.col("level_b") > F.col("level_a"), F.col("folded_b")).otherwise(F.col("parity_b"))
+    odd = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(odd, F.lit(0), lambda total, bits: total + bits)
+    most = F.col("n_a") + F.col("n_b") - 2 * _needed("n_a", "n_b")
+    small_enough = F.least("n_a", "n_b") >= _needed("n_a", "n_b")
+    return pairs.where(small_enough).where(apart <= most).select("a", "b").distinct()
 
 
 def _first_pass(meetings: DataFrame) -> DataFrame:
-    """Each group beside the first group at every shingle, if they meet there often enough."""
-    met = meetings.where("first <> id").groupBy(F.col("first").alias("a"), F.col("id").alias("b"))
-    counted = met.agg(F.first("first_n").alias("n_a"), F.first("n").alias("n_b"), F.count("*").alias("shared"))
-    return counted.where(_could_be_similar("n_a", "n_b", "shared")).select("a", "b")
+    """Each group beside the most typical group at every shingle.
+
+    A text that others were copied from meets more groups than its copies do, and is closest to all.
+    """
+    typical = meetings.groupBy("id").agg(F.sum("total").alias("typical"))
+    centre = F.max(F.struct("typical", "id")).over(Window.partitionBy("shingle"))
+    there = meetings.join(typical, "id").select(centre["id"].alias("a"), F.col("id").alias("b"))
+    return there.where("a <> b").distinct()
 
 
 def _second_pass(meetings: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs of members that meet at some shingle and are not yet connected."""
+    """All pairs of members that meet at some shingle, could be similar and are not yet connected."""
     placed = members.join(components, members["unit"] == components["id"], "left").select(
-        "group", "unit", "n", F.coalesce("component_id", "unit").alias("component")
+        "group", "unit", F.coalesce("component_id", "unit").alias("component")
     )
-    there = meetings.select("shingle", F.col("id").alias("group")).join(placed, "group").drop("group")
+    there = meetings.select("shingle", "at", "n", F.col("id").alias("group")).join(placed, "group").drop("group")
     # only shingles where components meet; the largest component there is never joined with itself
     sizes = there.groupBy("shingle", "component").count()
     open_at = sizes.groupBy("shingle").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("k"))
     there = cut_lineage(there.join(open_at.where("k > 1").drop("k"), "shingle"))
     small = there.where("component <> largest").select(
-        "shingle", F.col("unit").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a")
+        "shingle", *[F.col(c).alias(f"{c}_a") for c in ("unit", "component", "n", "at")]
     )
+    # at the first shingle that two sets share, both must still have enough shingles to come
     pairs = small.join(there, "shingle").where(
-        "component_a <> component AND (component = largest OR component_a < component) "
-        f"AND 100 * least(n_a, n) >= {LEAST_JACCARD} * greatest(n_a, n)"
+        (F.least(F.col("n_a") - F.col("at_a"), F.col("n") - F.col("at")) >= _needed("n_a", "n"))
+        & F.expr("component_a <> component AND (component = largest OR component_a < component)")
     )
-    met = pairs.groupBy(F.least("a", "unit").alias("a"), F.greatest("a", "unit").alias("b"))
-    counted = met.agg(F.first("n_a").alias("n_a"), F.first("n").alias("n_b"), F.count("*").alias("shared"))
-    return counted.where(_could_be_similar("n_a", "n_b", "shared")).select("a", "b")
+    return pairs.select(F.least("unit_a", "unit").alias("a"), F.greatest("unit_a", "unit").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,17 +236,15 @@ def similar_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     equal = sets.join(members, "whole").where("id <> unit").select(F.col("unit").alias("a"), F.col("id").alias("b"))
 
     leaders = members.where("group = unit").select(F.col("group").alias("id"), "units")
-    postings = sketched.join(leaders, "id").select(F.explode("prefix").alias("shingle"), "id", "n", "units")
-    at_shingle = Window.partitionBy("shingle")
-    first = F.min(F.struct("id", "n")).over(at_shingle)
-    meetings = cut_lineage(
-        postings.withColumns({"total": F.sum("units").over(at_shingle), "first": first}).where("total > 1")
-        .select("shingle", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n"))
-    )
+    postings = sketched.join(leaders, "id").select(F.posexplode("prefix").alias("at", "shingle"), "id", "n", "units")
+    total = F.sum("units").over(Window.partitionBy("shingle"))
+    meetings = cut_lineage(postings.withColumn("total", total).where("total > 1").drop("units"))
 
+    sizes = sketched.drop("prefix")
     within = members.where("group <> unit").select(F.col("group").alias("a"), F.col("unit").alias("b"))
-    links = _verified(_first_pass(meetings).union(within), rows)
-    more = _verified(_second_pass(meetings, members, connected_components(links)), rows)
+    links = _verified(_possible(_first_pass(meetings).union(within), sizes), rows)
+    unconnected = _second_pass(meetings, members, connected_components(links))
+    more = _verified(_possible(unconnected, sizes), rows)
     components = connected_components(links.union(more).union(equal))
     return sketched.join(components, "id", "left").select(
         F.col("id").alias(row_id), F.col("n").cast("long").alias("n_shingles"),
