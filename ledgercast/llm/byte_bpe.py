@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.llm.documents import read_documents, tokenizer_file, whole_text
+from ledgercast.llm.documents import read_documents, sliced, tokenizer_file, whole_text
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,7 +93,7 @@ def token_ids(text: Column, ranks: bytes) -> Column:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(ranks)
-        for texts in batches:
+        for texts in sliced(batches):
             yield texts.map(lambda text: np.array(encode_text(encoding, text), dtype="<u4").tobytes())
 
     return encode(text)
@@ -105,7 +105,7 @@ def decoded_bytes(ids: Column, ranks: bytes) -> Column:
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(ranks)
-        for column in batches:
+        for column in sliced(batches):
             yield column.map(lambda ids: decode_ids(encoding, np.frombuffer(ids, dtype="<u4")))
 
     return decode(ids)
