@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercast.llm.components import connected_components
-from ledgercast.llm.documents import read_documents, whole_text
+from ledgercast.llm.documents import read_documents, sliced, whole_text
 from ledgercast.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -126,20 +126,22 @@ def _sketch(text: Column, frequent: pd.DataFrame) -> Column:
     """
     known, counts = frequent["shingle"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
 
+    def row(text: str) -> tuple:
+        hashes = shingles(text)
+        n = len(hashes)
+        whole = xxhash.xxh3_128_digest(hashes.tobytes())
+        level, parity, folded = _parity(hashes)
+        if len(known) and n:
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hashes = hashes[np.argsort(np.where(known[at] == hashes, counts[at], 0), kind="stable")]
+        prefix = hashes[:n - -(-LEAST_JACCARD * n // 100) + 1] if n else hashes
+        return n, whole, xxhash.xxh3_128_digest(prefix.tobytes()), level, parity, folded, prefix
+
     @F.pandas_udf(SKETCH)
-    def sketch(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            hashes = shingles(text)
-            n = len(hashes)
-            whole = xxhash.xxh3_128_digest(hashes.tobytes())
-            level, parity, folded = _parity(hashes)
-            if len(known) and n:
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hashes = hashes[np.argsort(np.where(known[at] == hashes, counts[at], 0), kind="stable")]
-            prefix = hashes[:n - -(-LEAST_JACCARD * n // 100) + 1] if n else hashes
-            rows.append((n, whole, xxhash.xxh3_128_digest(prefix.tobytes()), level, parity, folded, prefix))
-        return pd.DataFrame(rows, columns=["n", "whole", "start", "level", "parity", "folded", "prefix"])
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in sliced(batches):
+            columns = ["n", "whole", "start", "level", "parity", "folded", "prefix"]
+            yield pd.DataFrame([row(text) for text in texts], columns=columns)
 
     return sketch(text)
 
