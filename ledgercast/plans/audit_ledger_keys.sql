@@ -7,6 +7,6 @@ WITH p AS (
 SELECT firm_id, count(*) AS rows, count(*) FILTER (WHERE m IS NULL) AS unparsed,
   count(DISTINCT m) AS months, count(*) - count(*) FILTER (WHERE m IS NULL) - count(DISTINCT m) AS repeated_months,
   min(m) AS first_month, max(m) AS last_month,
-  count(*) FILTER (WHERE revenue IN (0, 1)) AS placeholder_rows,
+  count(*) FILTER (WHERE m IS NOT NULL AND revenue IN (0, 1)) AS placeholder_rows,
   count(*) FILTER (WHERE m IS NOT NULL AND loaded_at > CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) + INTERVAL 30 DAY) AS late_rows
 FROM p GROUP BY firm_id

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgercast.session import cut_lineage
 
@@ -24,10 +23,7 @@ def landed_files(root: str, name: str) -> str:
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
     """Create an empty partitioned table at ``path`` unless one is already there."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(partition).parquet(path)
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition).parquet(path)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partition: str, values: list) -> DataFrame:
