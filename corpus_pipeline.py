@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm import byte_bpe, decontaminate, jaccard_join, line_dedup, line_quality
-from ledgercast.llm.documents import read_documents, tokenizer_file
+from ledgercast.llm.documents import read_documents, small_batches, tokenizer_file
 from ledgercast.session import run_folder, table_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier rejects go."""
+    small_batches(spark)
     return line_quality.keep_good_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that an earlier document holds go; a document left without any text goes too."""
+    small_batches(spark)
     kept = line_dedup.drop_repeated_lines(docs)
     changed = F.col("lines.n_dropped") > 0
     texts = kept.withColumns({
@@ -33,16 +35,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
+    small_batches(spark)
     return jaccard_join.keep_one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage go."""
+    small_batches(spark)
     return decontaminate.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of what remains, checked by decoding them."""
+    small_batches(spark)
     return byte_bpe.digest_round_trip(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 

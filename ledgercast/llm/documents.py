@@ -31,6 +31,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
 
 
+def small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Lets this session's tasks pass texts to Python in batches of at most ``size``.
+
+    Several jobs in a row share their Python workers, which keep the memory of the largest batch.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def sliced(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
     """The same column in small pieces, so that what a function makes of long texts stays small."""
     for batch in batches:
