@@ -211,7 +211,9 @@ def drop_repeated_lines(docs: DataFrame, row_id: str = "doc_id", text: str = "te
     """``docs`` with the column ``lines``: the text that is kept, lines before, and lines dropped."""
     lost = repeated_lines(docs, row_id, text).withColumnRenamed("id", "lost_id")
     joined = docs.join(lost, F.col(row_id) == F.col("lost_id"), "left")
-    return joined.withColumn("lines", F.pandas_udf(_keep_lines, KEPT)(whole_text(text), F.col("lost"))).drop("lost_id", "lost")
+    # a deterministic function would run a second time for a caller's filter on its result
+    keep_lines = F.pandas_udf(_keep_lines, KEPT).asNondeterministic()
+    return joined.withColumn("lines", keep_lines(whole_text(text), F.col("lost"))).drop("lost_id", "lost")
 
 
 def dedup_document_lines(spark: SparkSession, root: str) -> DataFrame:
