@@ -238,9 +238,10 @@ def bonding_capacity(
     """
     opening = (
         schedule.filter(F.col("bonded") == F.lit(True))
-        .join(anchor, (schedule["firm_id"] == anchor["firm_id"]) & (schedule["month"] == anchor["anchor"]))
-        .groupBy(schedule["firm_id"])
+        .groupBy("firm_id", "month")
         .agg(F.sum("backlog").alias("opening"))
+        .join(anchor.select("firm_id", F.col("anchor").alias("month")), ["firm_id", "month"])
+        .select("firm_id", "opening")
     )
     rows = bonded_split.filter(F.col("bonded")).select(
         "firm_id", "month", F.col("part_forecast").alias("bonded_forecast")
@@ -299,10 +300,10 @@ def staffing_demand(schedule: DataFrame, anchor: DataFrame, ratios: DataFrame) -
             & F.col("scheduled_revenue").isNotNull()
             & (F.col("scheduled_revenue") != 0)
         )
-        .join(anchor, "firm_id")
-        .filter(F.col("month") > F.col("anchor"))
         .groupBy("firm_id", "month", "segment_code")
         .agg(F.count(F.lit(1)).alias("active_jobs"))
+        .join(anchor, "firm_id")
+        .filter(F.col("month") > F.col("anchor"))
     )
     return active.join(F.broadcast(role_ratios(ratios)), "segment_code").select(
         "firm_id", "month", "segment_code", "role", "active_jobs", "ratio",

@@ -93,18 +93,11 @@ def read_current_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_ledger_table(current: DataFrame, path: str) -> None:
-    """Write the current ledger partitioned by month, replacing the whole table.
+    """Write the current ledger, partitioned by month, as a new table at ``path``.
 
-    The ledger is resolved from the full feed, so a rerun rewrites every partition
-    and gives the same table.
+    The rebalance keeps a month's rows together and still splits a large month over several tasks.
     """
-    (
-        current.repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    current.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(path)
 
 
 def recorded_months(current: DataFrame) -> DataFrame:

@@ -28,42 +28,61 @@ CELL_SCHEMA = T.StructType([
 
 
 class _Tables(HTMLParser):
-    """Collects the text of every cell of every table, tables numbered in page order."""
+    """Collects the text of every cell of every table, tables numbered in page order.
+
+    A cell ends at its end tag or where the next cell, row or table end begins. A table inside a
+    cell has its own cells; the outer cell goes on after it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[str]]] = []
-        self.stack: list[list[list[str]]] = []
-        self.cell: list[str] | None = None
+        self.open_tables: list[list[list[str]]] = []
+        self.open_cells: list[list[str] | None] = []  # one for each open table
+
+    def _end_cell(self) -> None:
+        if self.open_cells and self.open_cells[-1] is not None:
+            self.open_tables[-1][-1].append(" ".join("".join(self.open_cells[-1]).split()))
+            self.open_cells[-1] = None
+
+    def _end_table(self) -> None:
+        self._end_cell()
+        self.open_tables.pop()
+        self.open_cells.pop()
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            t: list[list[str]] = []
-            self.tables.append(t)
-            self.stack.append(t)
-        elif tag == "tr" and self.stack:
-            self.stack[-1].append([])
-        elif tag in ("td", "th") and self.stack:
-            if not self.stack[-1]:
-                self.stack[-1].append([])
-            self.cell = []
+            self.tables.append([])
+            self.open_tables.append(self.tables[-1])
+            self.open_cells.append(None)
+        elif tag in ("tr", "td", "th") and self.open_tables:
+            self._end_cell()
+            if tag == "tr" or not self.open_tables[-1]:
+                self.open_tables[-1].append([])
+            if tag != "tr":
+                self.open_cells[-1] = []
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th") and self.cell is not None and self.stack:
-            self.stack[-1][-1].append(" ".join("".join(self.cell).split()))
-            self.cell = None
-        elif tag == "table" and self.stack:
-            self.stack.pop()
+        if tag in ("td", "th", "tr"):
+            self._end_cell()
+        elif tag == "table" and self.open_tables:
+            self._end_table()
 
     def handle_data(self, data):
-        if self.cell is not None:
-            self.cell.append(data)
+        if self.open_cells and self.open_cells[-1] is not None:
+            self.open_cells[-1].append(data)
+
+    def close(self):
+        super().close()
+        while self.open_tables:
+            self._end_table()
 
 
 def table_cells(html: str, index: int) -> list[tuple[int, int, str]]:
     """(row, column, text) of the ``index``-th table of a page, 1-based rows and columns."""
     p = _Tables()
     p.feed(html or "")
+    p.close()
     if index >= len(p.tables):
         return []
     return [(r + 1, c + 1, text) for r, row in enumerate(p.tables[index]) for c, text in enumerate(row)]

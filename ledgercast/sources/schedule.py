@@ -53,14 +53,11 @@ def read_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_schedule_table(typed: DataFrame, path: str) -> None:
-    """Write the typed schedule partitioned by month, replacing the previous table."""
-    (
-        typed.repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    """Write the typed schedule, partitioned by month, as a new table at ``path``.
+
+    The rebalance keeps a month's rows together and still splits a large month over several tasks.
+    """
+    typed.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(path)
 
 
 def first_rows(schedule: DataFrame, columns: list[str] | None = None) -> DataFrame:

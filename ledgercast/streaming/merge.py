@@ -42,7 +42,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     """
     stable = cut_lineage(df)
     (
-        stable.repartition(partition)
+        stable.hint("rebalance", F.col(partition))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

@@ -71,8 +71,11 @@ def fold_ledger_batch(batch: DataFrame, batch_id: int, folder: str, firms: DataF
 
     rows = read_partitions(spark, f"{folder}/rows", ROWS_SCHEMA, "month_start", months)
     current = load_current_ledger(rows.select(*RAW_COLUMNS)).current
-    totals = region_totals(current, firms)
-    overwrite_partitions(totals.select(*TOTALS_SCHEMA.names), f"{folder}/totals", "month")
+    totals = region_totals(current, firms).select(*TOTALS_SCHEMA.names)
+    # A revision can leave a month without totals. A row without a firm count stands for each
+    # month of the batch, so that such a month's earlier totals are replaced too.
+    touched = spark.createDataFrame([(m,) for m in months], "month date")
+    overwrite_partitions(totals.unionByName(touched, allowMissingColumns=True), f"{folder}/totals", "month")
 
 
 def start_region_stream(
@@ -94,7 +97,8 @@ def start_region_stream(
 
 
 def read_region_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{folder}/totals").select(*OUTPUT_COLUMNS)
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{folder}/totals")
+    return totals.filter(F.col("firms").isNotNull()).select(*OUTPUT_COLUMNS)
 
 
 def region_revenue_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,13 +4,16 @@ reruns and restarts change nothing."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgercast.reference_sql import reference_sql
+from ledgercast.sources.ledger import write_ledger_table
 from ledgercast.sources.snapshots import snapshot_history
-from ledgercast.sources.tables import read_table
+from ledgercast.sources.tables import SCHEMAS, read_table
 from ledgercast.streaming import region_revenue, snapshots
 from tests.compare import assert_same
 
@@ -72,3 +75,32 @@ def test_region_stream_in_batches_then_replay(spark, odd, scratch_dir):
     batch = spark.read.parquet(os.path.join(landing, "part-002.parquet"))
     region_revenue.fold_ledger_batch(batch, 2, folder, firms)
     assert _rows(region_revenue.read_region_totals(spark, folder)) == first_rows
+
+
+def test_region_totals_go_when_a_revision_leaves_nothing_to_count(spark, scratch_dir):
+    # Made-up ledger loads of one firm and month: revenue 5, then revised to 0.
+    def load(revenue: float, day: int):
+        row = {"firm_id": 1, "month": "2020-03", "revenue": revenue, "loaded_at": datetime(2020, 4, day)}
+        schema = SCHEMAS["firm_ledger"]
+        return spark.createDataFrame([tuple(row.get(name) for name in schema.names)], schema)
+
+    firms = spark.createDataFrame([(1, "West")], "firm_id long, region string")
+    landing, folder = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "region")
+    for day, revenue, months in ((1, 5.0, 1), (2, 0.0, 0)):
+        load(revenue, day).write.mode("append").parquet(landing)
+        region_revenue.start_region_stream(spark, landing, folder, firms).awaitTermination()
+        assert region_revenue.read_region_totals(spark, folder).count() == months
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(400_000).select("id", F.lit("2020-01-01").cast("date").alias("month"), F.rand(1).alias("x"))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        write_ledger_table(rows.repartition(8), f"{scratch_dir}/ledger")
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    written = spark.read.parquet(f"{scratch_dir}/ledger")
+    assert written.count() == 400_000 and len(written.inputFiles()) > 1
