@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,6 @@ _WINDOW = 128
 _SEAM = re.compile(r"\S[ \n]")
 
 
-@lru_cache(maxsize=2)
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     """Encoding of a rank file's content, without special tokens."""
     pairs = (line.split() for line in ranks.splitlines() if line)
@@ -87,34 +85,28 @@ def decode_ids(encoding: tiktoken.Encoding, ids: np.ndarray, leaf: int = LEAF_ID
     return decode_ids(encoding, ids[:middle], leaf) + decode_ids(encoding, ids[middle:], leaf)
 
 
-def token_ids(text: Column, ranks: bytes) -> Column:
-    """Token ids of a text column that is never null, as binary."""
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """Token ids of a text column that is never null, and the bytes that they decode to.
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(ranks)
-        for texts in sliced(batches):
-            yield texts.map(lambda text: np.array(encode_text(encoding, text), dtype="<u4").tobytes())
-
-    return encode(text)
+    The vocabulary lives as long as a task, so that workers which go on to other jobs do not keep it.
+    """
 
-
-def decoded_bytes(ids: Column, ranks: bytes) -> Column:
-    """The bytes that a binary column of token ids stands for."""
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks)
-        for column in sliced(batches):
-            yield column.map(lambda ids: decode_ids(encoding, np.frombuffer(ids, dtype="<u4")))
+        for texts in sliced(batches):
+            ids = [np.array(encode_text(encoding, text), dtype="<u4") for text in texts]
+            yield pd.DataFrame({
+                "token_ids": [x.tobytes() for x in ids], "decoded": [decode_ids(encoding, x) for x in ids],
+            })
 
-    return decode(ids)
+    return code(text)
 
 
 def encode_round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Per document: doc_id, its token ids and the bytes that they decode to."""
-    encoded = docs.select("doc_id", token_ids(whole_text(), ranks).alias("token_ids"))
-    return encoded.withColumn("decoded", decoded_bytes(F.col("token_ids"), ranks))
+    coded = docs.select("doc_id", round_trip(whole_text(), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.token_ids", "coded.decoded")
 
 
 def digest_round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:

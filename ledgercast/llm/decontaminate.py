@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -98,11 +97,6 @@ def _original_spans(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
     ]
 
 
-@lru_cache(maxsize=2)
-def _scanner(items: tuple[tuple[str, str], ...]) -> PassageScanner:
-    return PassageScanner(benchmark_windows(list(items)))
-
-
 def benchmark_items(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES) -> tuple[tuple[str, str], ...]:
     """The items as (id, text), after a check that the automaton over them fits a task's memory."""
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
@@ -117,7 +111,7 @@ def passage_hits(text: Column, items: tuple[tuple[str, str], ...]) -> Column:
 
     @F.pandas_udf(HITS)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scanner = _scanner(items)
+        scanner = PassageScanner(benchmark_windows(list(items)))
         for texts in batches:
             found = [scanner.scan(text) for text in texts]
             yield pd.DataFrame({
