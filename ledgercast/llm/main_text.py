@@ -46,13 +46,19 @@ _BOILERPLATE_TAGS = frozenset("aside button dialog footer form head menu nav sel
 _ARTICLE_TAGS = frozenset(("article", "main"))
 #: Tags that a new block-level tag closes: their end tags may be left out.
 _OPEN_ENDED = frozenset("p li dt dd td th tr option".split())
-_BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|widget)"
-    r"(?:$|[\s_-])", re.I,
+_BOILERPLATE_WORDS = frozenset(
+    "ad ads banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav "
+    "navbar navigation newsletter notice popup promo related share sidebar social subscribe widget".split()
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
+#: Words that say where a part is or what it is made of. "related-posts" is boilerplate, "related-work" is not.
+_PLACE_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry form global header icons inner item items "
+    "left link links list main post posts primary right secondary section sharing signup site slot top wrapper".split()
+)
+#: Their ids are anchors made from titles, and tell nothing about the text.
+_TITLED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.I | re.S,
@@ -70,6 +76,28 @@ class Block:
     good: bool | None = None
 
 
+def _is_boilerplate_name(name: str) -> bool:
+    """Whether a whole class, role or id names boilerplate: "cookie-notice" does, "has-sidebar" does not."""
+    words = [word for word in re.split(r"[_-]+", name.lower()) if word]
+    named = [word in _BOILERPLATE_WORDS or word.startswith(("advert", "sponsor")) for word in words]
+    return any(named) and all(own or word in _PLACE_WORDS or word.isdigit() for own, word in zip(named, words))
+
+
+def _is_unwanted(tag: str, attributes: str) -> bool:
+    """Whether a tag's attributes hide it or name it as boilerplate."""
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), html.unescape("".join(value)))
+    if values.get("hidden", "false").lower() != "false" or values.get("aria-hidden", "").lower() == "true":
+        return True
+    if _NOT_SHOWN.search(values.get("style", "")):
+        return True
+    names = f"{values.get('class', '')} {values.get('role', '')}".split()
+    if tag not in _TITLED_TAGS and "section" not in names:
+        names += values.get("id", "").split()
+    return any(map(_is_boilerplate_name, names))
+
+
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page, in order."""
     blocks: list[Block] = []
@@ -110,10 +138,8 @@ def blocks_of(page: str) -> list[Block]:
             if tag == "hr":
                 continue
             _, boilerplate, article = open_tags[-1] if open_tags else ("", False, False)
-            names = " ".join(filter(None, (name for m in _NAMES.findall(found[4]) for name in m)))
-            unwanted = tag in _BOILERPLATE_TAGS or tag == "header" and not article or bool(
-                tag not in ("body", "html", *_ARTICLE_TAGS)
-                and (_BOILERPLATE_NAMES.search(names) or _HIDDEN.search(found[4]))
+            unwanted = tag in _BOILERPLATE_TAGS or tag == "header" and not article or (
+                tag not in ("body", "html", *_ARTICLE_TAGS) and _is_unwanted(tag, found[4])
             )
             open_tags.append((tag, boilerplate or unwanted, article or tag in _ARTICLE_TAGS))
     tail = page[at:]

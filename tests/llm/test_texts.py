@@ -140,3 +140,22 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("") == main_text("<nav>menu</nav>") == ""
     plain = "<body><div><a href=1>one</a> <a href=2>two</a></div><p>It is the story of a man and of the sea that he knew well.</p>"
     assert main_text(plain).startswith("It is the story")
+
+
+@pytest.mark.parametrize("around", [
+    'div style="overflow:hidden"', 'div class="overflow-hidden has-sidebar"', "div data-state='hidden'", 'section id="menu-costs"',
+    'section id="cookies"', 'div class="section" id="comments"', 'div aria-hidden="false"',
+])
+def test_main_text_keeps_articles_in_tags_that_only_sound_like_boilerplate(around):
+    text = "It is the story of a man and of the sea that he knew well."
+    page = f'<body><{around}><h2 id="related-work">Related work</h2><p>{text}</p></{around.split()[0]}></body>'
+    assert main_text(page) == f"Related work\n{text}"
+
+
+@pytest.mark.parametrize("around", [
+    "div hidden", 'div aria-hidden="true"', 'div style="color:red; display: none"', 'div class="box related-posts"',
+    'div role="navigation"', 'div id="site-footer"', 'section class="comments-area" id="comments"', "div class=advertisement",
+])
+def test_main_text_leaves_out_hidden_and_named_boilerplate(around):
+    page = f"<body><{around}><p>It is the story of a man and of the sea that he knew well.</p></{around.split()[0]}></body>"
+    assert main_text(page) == ""
