@@ -8,8 +8,9 @@ that are still open, short ones and those without stop words, take the label of
 neighbour in their part of the page; with no such neighbour, the markup decides.
 
 Character references are decoded, white space inside a block becomes one space, blocks are joined
-by a line break. A null or empty page, and a page without article text, give an empty text. Broken
-markup is read as far as it goes: an unfinished tag at the end of a page is dropped.
+by a line break. Formulas keep their text, drawings do not. A null or empty page, and a page without
+article text, give an empty text. Broken markup is read as far as it goes: an unfinished tag at the
+end of a page is dropped.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ _TITLED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?!svg(?:[^\"'>]|\"[^\"]*\"|'[^']*')*/>)"
+    r"(script|style|noscript|template|svg|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.I | re.S,
 )
 _WHITE = re.compile(r"\s+")
@@ -131,7 +133,7 @@ def blocks_of(page: str) -> list[Block]:
             depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
             if depth is not None:
                 del open_tags[depth:]
-        elif tag in _BLOCK_TAGS or tag in _BOILERPLATE_TAGS or found[4]:
+        elif tag in _BLOCK_TAGS or tag in _BOILERPLATE_TAGS or found[4] and not found[4].endswith("/"):
             if tag in _BLOCK_TAGS:
                 while open_tags and open_tags[-1][0] in _OPEN_ENDED and (open_tags[-1][0] == "p" or open_tags[-1][0] == tag):
                     open_tags.pop()

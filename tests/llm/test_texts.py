@@ -159,3 +159,13 @@ def test_main_text_keeps_articles_in_tags_that_only_sound_like_boilerplate(aroun
 def test_main_text_leaves_out_hidden_and_named_boilerplate(around):
     page = f"<body><{around}><p>It is the story of a man and of the sea that he knew well.</p></{around.split()[0]}></body>"
     assert main_text(page) == ""
+
+
+def test_main_text_goes_on_after_drawings_and_keeps_formulas():
+    page = """<body><p>It is known to all of us <svg aria-hidden="true" aria-label="a > b"/>that the area is
+    <math display="block"><mi>A</mi><mo>=</mo><mspace width="1em"/><mi>b</mi></math> and that it is not <math hidden/>more.
+    <p>This is <svg-icon name="x"></svg-icon>the end of it, <svg><text>drawn</text></svg>and there is no more of the text to come.</body>"""
+    assert main_text(page).split("\n") == [
+        "It is known to all of us that the area is A=b and that it is not more.",
+        "This is the end of it, and there is no more of the text to come.",
+    ]
