@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgercast.functions.columns import clean_number, parse_published_date
+from ledgercast.functions.columns import clean_number, label_month, month_from_text, parse_published_date
 from ledgercast.sources.tables import read_table
 
 INDICATORS = ("GDP", "PRIME", "CPI")
@@ -160,9 +160,21 @@ def extend_indicator_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return extend_trend(observed_series(spark, root))
 
 
+def last_month_in_use(spark: SparkSession, root: str) -> str:
+    """The latest month of the ledger and of the plans' closing months, ``LAST_MONTH`` at least."""
+    months = read_table(spark, root, "firm_ledger").select(month_from_text("month").alias("month")).union(
+        read_table(spark, root, "plan_snapshots").select(label_month("label"))
+    )
+    last = months.agg(F.max("month")).first()[0]
+    return max(LAST_MONTH, str(last)) if last else LAST_MONTH
+
+
 def indicator_features(spark: SparkSession, root: str) -> DataFrame:
-    """One row per month with GDP, prime rate and CPI columns (filled), for model features."""
-    m = monthly_indicators(read_table(spark, root, "indicator_obs"))
+    """One row per month with GDP, prime rate and CPI columns (filled), for model features.
+
+    The months reach as far as the ledger and the plans do, so that none of their rows lacks a value.
+    """
+    m = monthly_indicators(read_table(spark, root, "indicator_obs"), last=last_month_in_use(spark, root))
     return m.groupBy("month").pivot("indicator", list(INDICATORS)).agg(F.first("value")).select(
         "month", F.col("GDP").alias("gdp"), F.col("PRIME").alias("prime_rate"), F.col("CPI").alias("cpi")
     )
