@@ -1,25 +1,27 @@
-"""Finding benchmark passages in documents with one Aho-Corasick automaton.
+"""Finding benchmark passages in documents with Aho-Corasick automata.
 
 Questions and answers are cut into windows of ten words (a shorter item is one window). All
 windows go into one automaton, which every task builds once and which reads each document once.
+If that automaton would be too large for a task's memory, the windows are dealt over several. A task
+then holds one automaton at a time, reads many documents with it, and joins what each of them found.
 Documents and items are normalised alike: A-Z lower-cased, words are runs of ASCII digits,
 letters and all non-ASCII characters, joined by single spaces. Matches are mapped back to the
 words of the document and to their character positions in the original text.
 
 Null and empty texts have no words and are never hit. An item without words matches nothing, and
-items with the same text are all reported. Every task holds the automaton, so the benchmark has a
-size limit that is checked before the scan: split a larger one into parts and scan with each.
+items with the same text are all reported.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,29 +29,44 @@ from ledgercast.llm.documents import read_documents, whole_text
 from ledgercast.session import table_path
 
 WINDOW_WORDS = 10
-MAX_BENCHMARK_BYTES = 8_000_000
+#: Bytes of windows in one automaton, which then takes about 190 MB of memory.
+MAX_WINDOW_BYTES = 4_000_000
+#: Characters of text that a task reads with one automaton before it builds the next.
+_GATHERED_CHARACTERS = 32_000_000
 #: Of each byte: itself if it belongs to a word (A-Z lower-cased), else a space.
 _WORD_BYTES = bytes(
     b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower()
 )
 _WORD = re.compile(rb"[^ ]+")
+_LONG_WORD = 1_000
 
 HITS = "n_words long, n_hit long, items array<string>, spans array<struct<begin:int,end:int>>"
 
 
 def words_of(text: str) -> list[bytes]:
-    """The normalised words of a text."""
-    return text.encode().translate(_WORD_BYTES).split()
-
-
-def benchmark_windows(items: list[tuple[str, str]], size: int = WINDOW_WORDS) -> dict[str, list[str]]:
-    """Ids of the items that hold each window, by the window's normalised text."""
-    found: dict[str, set[str]] = defaultdict(set)
+    """The normalised words of a text; very long ones as digests, which keeps the automaton shallow."""
+    words = text.encode().translate(_WORD_BYTES).split()
+    if max(map(len, words), default=0) > _LONG_WORD:
+        words = [w if len(w) <= _LONG_WORD else b"\0" + xxhash.xxh3_128_digest(w).hex().encode() for w in words]
+    return words
+
+
+def benchmark_windows(
+    items: Iterable[tuple[str, str]], max_bytes: int = MAX_WINDOW_BYTES, size: int = WINDOW_WORDS
+) -> Iterator[dict[str, set[str]]]:
+    """Ids of the items that hold each window, by the window's normalised text, in parts of limited size."""
+    found: dict[str, set[str]] = {}
+    held = 0
     for item, text in items:
-        words = words_of(text or "")
+        words = words_of(text)
         for k in range(max(1, len(words) - size + 1) if words else 0):
-            found[_joined(words[k:k + size])].add(item)
-    return {window: sorted(ids) for window, ids in found.items()}
+            window = _joined(words[k:k + size])
+            if found and held + len(window) > max_bytes:
+                yield found
+                found, held = {}, 0
+            held += 1 if window in found else len(window)
+            found.setdefault(window, set()).add(item)
+    yield found
 
 
 def _joined(words: list[bytes]) -> str:
@@ -57,32 +74,31 @@ def _joined(words: list[bytes]) -> str:
 
 
 class PassageScanner:
-    """The automaton over all windows of the benchmark."""
+    """The automaton over one part of the benchmark's windows."""
 
-    def __init__(self, windows: dict[str, list[str]]):
+    def __init__(self, windows: dict[str, set[str]]):
         self.automaton = ahocorasick.Automaton()
         for window, items in windows.items():
             self.automaton.add_word(window, (len(window), items))
         if windows:
             self.automaton.make_automaton()
 
-    def scan(self, text: str) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-        """Number of words, of hit words, the items found, and the hit spans of the original text."""
+    def scan(self, text: str) -> tuple[np.ndarray, set[str]]:
+        """Which words of a text are hit, and the items found."""
         words = words_of(text)
+        nothing = np.zeros(len(words), dtype=bool), set()
         if not words or not len(self.automaton):
-            return len(words), 0, [], []
+            return nothing
         joined = _joined(words)
         matches = [(end - size + 1, end, items) for end, (size, items) in self.automaton.iter(joined)]
         if not matches:
-            return len(words), 0, [], []
+            return nothing
         # a window starts at the space before its first word and ends at the space after its last
         spaces = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), dtype=np.uint8) == 0x20)
         edges = np.zeros(len(spaces), dtype=np.int64)
         np.add.at(edges, np.searchsorted(spaces, [begin for begin, _, _ in matches]), 1)
         np.add.at(edges, np.searchsorted(spaces, [end for _, end, _ in matches]), -1)
-        hit = np.cumsum(edges)[:-1] > 0
-        items = sorted({item for _, _, ids in matches for item in ids})
-        return len(words), int(hit.sum()), items, _original_spans(text, hit)
+        return np.cumsum(edges)[:-1] > 0, {item for _, _, ids in matches for item in ids}
 
 
 def _original_spans(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
@@ -97,26 +113,52 @@ def _original_spans(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
     ]
 
 
-def benchmark_items(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES) -> tuple[tuple[str, str], ...]:
-    """The items as (id, text), after a check that the automaton over them fits a task's memory."""
+def benchmark_items(benchmark: DataFrame) -> tuple[tuple[str, str], ...]:
+    """The items as (id, text)."""
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of at most {max_bytes}")
     return tuple(sorted((item or "", text) for item, text in items.collect()))
 
 
-def passage_hits(text: Column, items: tuple[tuple[str, str], ...]) -> Column:
+def _gathered(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same texts in fewer, larger batches."""
+    held, size = [], 0
+    for texts in batches:
+        held.append(texts)
+        size += int(texts.str.len().sum())
+        if size >= _GATHERED_CHARACTERS:
+            yield pd.concat(held)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held)
+
+
+def _scan_all(texts: pd.Series, scanners: Iterable[PassageScanner]) -> list[tuple[np.ndarray, set[str]]]:
+    """Hit words and items of each text, over all parts of the benchmark."""
+    found = None
+    for scanner in scanners:
+        new = [scanner.scan(text) for text in texts]
+        found = [(a | b, x | y) for (a, x), (b, y) in zip(found, new)] if found else new
+        del scanner  # before the next one is built
+    return found
+
+
+def passage_hits(text: Column, items: tuple[tuple[str, str], ...], max_bytes: int = MAX_WINDOW_BYTES) -> Column:
     """What of the benchmark a text column holds that is never null: the struct ``HITS``."""
 
     @F.pandas_udf(HITS)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scanner = PassageScanner(benchmark_windows(list(items)))
-        for texts in batches:
-            found = [scanner.scan(text) for text in texts]
+        first, *more = islice(benchmark_windows(items, max_bytes), 2)
+        only = None if more else [PassageScanner(first)]
+        del first, more
+        for texts in batches if only else _gathered(batches):
+            found = _scan_all(texts, only or map(PassageScanner, benchmark_windows(items, max_bytes)))
             yield pd.DataFrame({
-                "n_words": [x[0] for x in found], "n_hit": [x[1] for x in found], "items": [x[2] for x in found],
-                "spans": [[{"begin": a, "end": b} for a, b in x[3]] for x in found],
+                "n_words": [len(hit) for hit, _ in found], "n_hit": [int(hit.sum()) for hit, _ in found],
+                "items": [sorted(ids) for _, ids in found],
+                "spans": [
+                    [{"begin": a, "end": b} for a, b in _original_spans(text, hit)] if ids else []
+                    for text, (hit, ids) in zip(texts, found)
+                ],
             })
 
     return scan(text)

@@ -76,6 +76,23 @@ def test_benchmark_passages_map_to_the_original(spark, docs):
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 1, 2, 7, 8, 9, 10}
 
 
+def test_a_benchmark_of_many_parts_gives_the_same_hits(docs):
+    items = (("1", BASE), ("2", "one"), ("3", BASE[300:600]), ("4", "alpha"))
+    assert len(list(decontaminate.benchmark_windows(items, 500))) > 10
+    whole, parts = (
+        docs.where("text IS NOT NULL").select("doc_id", decontaminate.passage_hits(docs["text"], items, size).alias("hits"))
+        for size in (decontaminate.MAX_WINDOW_BYTES, 500)
+    )
+    assert sorted(whole.collect()) == sorted(parts.collect())
+    assert {r["doc_id"]: r["hits"]["n_hit"] for r in parts.collect()}[4] == 120
+
+
+def test_a_large_benchmark_is_scanned(spark, docs):
+    # made-up: one item of 9 MB, which is mostly a single word
+    benchmark = spark.createDataFrame([(1, BASE), (2, "x" * 9_000_000)], "item_id long, text string")
+    assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 1, 2, 3, 7, 8, 9, 10}
+
+
 def test_similar_documents_form_groups(docs, nothing):
     got = {r["doc_id"]: r for r in jaccard_join.similar_documents(docs).collect()}
     assert [got[k]["component_id"] for k in range(len(TEXTS))] == [0, 1, 2, 3, 4, 4, 4, 7, 8, 9, 10]
