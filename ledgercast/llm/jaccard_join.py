@@ -66,7 +66,7 @@ def shingles(text: str) -> np.ndarray:
     words = raw.split()
     if not words:
         return np.zeros(0, dtype=np.int64)
-    if len(raw) > _BLOCK_WORDS and max(map(len, words)) > _LONG_WORD:
+    if len(raw) > _LONG_WORD and max(map(len, words)) > _LONG_WORD:
         words = [w if len(w) <= _LONG_WORD else b"\0" + xxhash.xxh3_128_digest(w).hex().encode() for w in words]
     blocks = range(0, max(1, len(words) - SHINGLE_WORDS + 1), _BLOCK_WORDS)
     return np.unique(np.concatenate([_hashes(words[k:k + _BLOCK_WORDS + SHINGLE_WORDS - 1]) for k in blocks]))

@@ -101,6 +101,13 @@ def test_similar_documents_form_groups(docs, nothing):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
+def test_long_words_give_the_same_shingles_in_texts_of_any_size():
+    words = ["長い" * 200 + str(k) for k in range(40)]
+    short, long = " ".join(words), (" " * 100).join(words)
+    assert len(short.encode()) < 50_000 < len(long.encode())
+    assert np.array_equal(jaccard_join.shingles(short), jaccard_join.shingles(long))
+
+
 def test_repeated_lines_stay_in_their_first_document(spark, nothing):
     texts = [(5, "A shared line here\nown"), (2, " a SHARED line here \t\nshort\nown line of two"), (9, None), (7, "short\nA shared line here")]
     table = spark.createDataFrame([*texts, (None, "a shared line here")], "doc_id long, text string")
