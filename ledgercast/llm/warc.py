@@ -8,16 +8,18 @@ that repeat the smallest id are all stored, and pages without an id refer to one
 Reading: every record is checked (version line, headers, length, the blank lines after it, its
 digest if it has one). After a failed check, the reader looks for the next version line or
 compressed member that passes all checks and goes on there. The bytes in between are returned as a
-gap with the reason. Plain archives and archives with gzip members can be read.
+gap with the reason. Plain archives and archives with gzip members can be read; each record that is
+written is a member of its own.
 
 Null pages are empty pages. Line breaks in addresses are percent-encoded. Other columns are ignored.
 An archive is read as a whole by one task, so archives should stay far below a task's memory:
-``write_archives`` starts a new one after about ``ARCHIVE_BYTES``.
+``write_archives`` starts a new one after about ``ARCHIVE_BYTES`` of uncompressed pages.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -27,15 +29,18 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ledgercast.llm.documents import whole_text
 from ledgercast.session import cut_lineage, run_folder, table_path
 
 SHORT_PAYLOAD = 100
-ARCHIVE_BYTES = 16_000_000
+ARCHIVE_BYTES = 64_000_000
 _BATCH_BYTES = 8_000_000
 _STEP = 65_536
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: A member without content may stand between any two members, so it can separate the rows of a text file.
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _FOUND = {
     "archive": "string", "begin": "long", "end": "long", "problem": "string",
@@ -92,8 +97,14 @@ def warc_record(date: Column) -> Column:
     )
 
 
+@F.pandas_udf(BinaryType())
+def _packed(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member, with the blank lines that end it."""
+    return records.map(lambda record: gzip.compress(record.encode() + b"\r\n\r\n", mtime=0))
+
+
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Writes all ``pages`` (page_id, url, html) as uncompressed archives into the new ``folder``."""
+    """Writes all ``pages`` (page_id, url, html) as compressed archives into the new ``folder``."""
     body = whole_text("html")
     facts = cut_lineage(pages.select(
         "page_id", F.sha2(body, 256).alias("digest"), F.octet_length(body).cast("long").alias("n_bytes")
@@ -101,9 +112,10 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     mean = facts.agg(F.avg("n_bytes")).first()[0] or 0
     rows = pages.select(_page_urn(F.col("page_id")).alias("record"), "url", "html", F.sha2(body, 256).alias("digest"))
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    records = rows.join(find_revisits(facts), ["record", "digest"], "left").select(warc_record(now))
-    records.write.option("lineSep", "\r\n\r\n").option(
-        "maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / (mean + 1_000)))
+    records = rows.join(find_revisits(facts), ["record", "digest"], "left").select(_packed(warc_record(now)).cast("string"))
+    # the text writer passes bytes through as they are; the encoding only tells how the separator is meant
+    records.write.options(
+        lineSep=_EMPTY_MEMBER, encoding="ISO-8859-1", maxRecordsPerFile=max(1, int(ARCHIVE_BYTES / (mean + 1_000)))
     ).text(folder)
 
 
@@ -161,8 +173,8 @@ def read_record(data: bytes, begin: int) -> Found:
     return Found(begin, end + 4, headers=headers, block=block)
 
 
-def read_member(data: bytes, begin: int) -> list[Found]:
-    """Records of the gzip member at ``begin``, at least one; the positions are those of the member."""
+def read_member(data: bytes, begin: int) -> tuple[list[Found], int]:
+    """Records of the gzip member at ``begin``, with the member's positions, and its end."""
     inflate, content, at = zlib.decompressobj(31), [], begin
     while not inflate.eof:
         if at >= len(data):
@@ -174,9 +186,9 @@ def read_member(data: bytes, begin: int) -> list[Found]:
         at += _STEP
     end = min(at, len(data)) - len(inflate.unused_data)
     found = [Found(begin, end, x.problem, x.headers, x.block) for x in salvage(b"".join(content))]
-    if all(x.problem for x in found):
+    if found and all(x.problem for x in found):
         raise Damage("compressed member without a record")
-    return found
+    return found, end
 
 
 def salvage(data: bytes) -> Iterator[Found]:
@@ -184,7 +196,10 @@ def salvage(data: bytes) -> Iterator[Found]:
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
-            found = read_member(data, at) if data.startswith(b"\x1f\x8b\x08", at) else [read_record(data, at)]
+            if data.startswith(b"\x1f\x8b\x08", at):
+                found, end = read_member(data, at)
+            else:
+                found, end = [record := read_record(data, at)], record.end
         except Damage as damage:
             if gap is None:
                 gap, problem = at, str(damage)
@@ -195,7 +210,7 @@ def salvage(data: bytes) -> Iterator[Found]:
             yield Found(gap, at, problem)
             gap = None
         yield from found
-        at = found[-1].end
+        at = end
         while data.startswith(b"\r\n", at):  # more blank lines than a record needs
             at += 2
     if gap is not None:
