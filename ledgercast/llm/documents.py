@@ -23,6 +23,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front where ``df`` has a column of that name (in any case)."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file, read once here and shipped to the tasks with the function.
 

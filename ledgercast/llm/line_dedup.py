@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.llm.documents import read_documents, sliced, whole_text
+from ledgercast.llm.documents import read_documents, sliced, unused_name, whole_text
 from ledgercast.session import cut_lineage
 
 LEAST_CHARS = 10
@@ -207,13 +207,19 @@ def _keep_lines(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kept", "n_lines", "n_dropped"])
 
 
-def drop_repeated_lines(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the column ``lines``: the text that is kept, lines before, and lines dropped."""
-    lost = repeated_lines(docs, row_id, text).withColumnRenamed("id", "lost_id")
-    joined = docs.join(lost, F.col(row_id) == F.col("lost_id"), "left")
+def drop_repeated_lines(
+    docs: DataFrame, row_id: str = "doc_id", text: str = "text", result: str = "lines"
+) -> DataFrame:
+    """``docs`` with the column ``result``: the text that is kept, lines before, and lines dropped.
+
+    Columns of ``docs`` may have any names; one that is called like ``result`` is replaced.
+    """
+    lost_id, lost_lines = unused_name(docs, "lost_id"), unused_name(docs, "lost")
+    lost = repeated_lines(docs, row_id, text).toDF(lost_id, lost_lines)
+    joined = docs.join(lost, F.col(row_id) == F.col(lost_id), "left")
     # a deterministic function would run a second time for a caller's filter on its result
     keep_lines = F.pandas_udf(_keep_lines, KEPT).asNondeterministic()
-    return joined.withColumn("lines", keep_lines(whole_text(text), F.col("lost"))).drop("lost_id", "lost")
+    return joined.withColumn(result, keep_lines(whole_text(text), F.col(lost_lines))).drop(lost_id, lost_lines)
 
 
 def dedup_document_lines(spark: SparkSession, root: str) -> DataFrame:

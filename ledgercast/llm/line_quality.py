@@ -6,8 +6,9 @@ forward-backward pass gives each line's probability of being good, and the docum
 their mean, weighted by line length.
 
 Labels exist for documents only, so in training every line carries its document's label. The field
-is fitted on a bounded sample: ``TRAIN_ROWS`` labels, chosen by a hash of their document's id, and of
-their documents those with at most ``TRAIN_LINES`` lines. Scores read whole texts and nothing else about a document.
+is fitted on a bounded sample: ``TRAIN_ROWS`` labels, chosen by a hash of their document's id, and of each of
+their documents a run of at most ``TRAIN_LINES`` lines and ``TRAIN_CHARS`` characters that begins anywhere in
+the text. Scores read whole texts and nothing else about a document.
 
 A null or empty text is one empty line and gets the score of such a line. Labels that are null or
 belong to no document are ignored; without any labels every score is 0.5.
@@ -28,6 +29,7 @@ from ledgercast.session import table_path
 
 TRAIN_ROWS = 4_000
 TRAIN_LINES = 64
+TRAIN_CHARS = 20_000
 LEAST_SCORE = 0.3
 FOLDS = 5
 
@@ -159,8 +161,11 @@ def train_on(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) ->
     """Fits the field on a bounded sample of the labelled documents that are not held out."""
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     sample = usable.distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
-    short = docs.where(F.size(F.split(whole_text(), "\n")) <= TRAIN_LINES).select("doc_id", whole_text().alias("text"))
-    rows = sorted(short.join(F.broadcast(sample), "doc_id").collect())  # the sample has max_rows rows at most
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # the sample has max_rows rows at most
+    lines = F.split(whole_text(), "\n")
+    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.size(lines) - TRAIN_LINES, F.lit(0)) + 1).cast("int") + 1
+    run = F.left(F.array_join(F.slice(lines, begin, TRAIN_LINES), "\n"), F.lit(TRAIN_CHARS))
+    rows = sorted(chosen.select("doc_id", run.alias("text"), "quality").collect())
     return fit_line_field([row["text"] for row in rows], [row["quality"] for row in rows])
 
 

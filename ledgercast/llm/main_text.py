@@ -3,9 +3,12 @@
 A page is cut into blocks at block-level tags. The first pass decides each block that it can from
 its stop-word density, its length and the share of its words inside links, and from the page's own
 markup: menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
-boilerplate; a page that marks its article has its text nowhere else. In the second pass the blocks
-that are still open, short ones and those without stop words, take the label of the nearest decided
-neighbour in their part of the page; with no such neighbour, the markup decides.
+boilerplate; a page that marks its article has its text nowhere else. A form that holds most of the
+page is a frame around it, and a marked article that is shorter than a paragraph outside is a teaser.
+In the second pass the blocks that are still open, short ones and those without stop words, take the
+label of the nearest decided neighbour in their part of the page; with no such neighbour, the markup
+decides. If nothing is left then, as on very short pages or in languages without stop words here, the
+open blocks outside forms are the text.
 
 Character references are decoded, white space inside a block becomes one space, blocks are joined
 by a line break. Formulas keep their text, drawings do not. A null or empty page, and a page without
@@ -26,13 +29,18 @@ from pyspark.sql import functions as F
 from ledgercast.llm.documents import whole_text
 from ledgercast.session import table_path
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch and Russian.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he in is it not of on or she that the they this to was we were "
     "which with you au aux avec ce dans des du elle en est et il je la le les mais ne nous par pas pour que qui sur un "
     "une vous auf das dem den der die ein eine er es für ich im ist mit nicht sich sie und von wir zu con de del el lo "
-    "los las no por se su una y".split()
+    "los las no por se su una y alla che con da dal dei della delle di gli i nel nella non per più sono un "
+    "ao as com da do dos e em foi mais na não o os para pelo que são sua uma de dat een en het ik is met niet op te van voor "
+    "zijn в во для до его из и к как не но о от по с что это я он она они был была за на".split()
 )
+#: Frequent signs of Chinese and Japanese grammar. In these scripts every sign counts as a word.
+STOP_SIGNS = frozenset("的是了不在有我他这和也就のはをにがとでもた")
+_SIGNS = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 STOP_DENSITY = 0.15
 LEAST_WORDS = 12
 LINK_DENSITY = 0.5
@@ -43,7 +51,7 @@ _BLOCK_TAGS = frozenset(
     "thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
+_BOILERPLATE_TAGS = frozenset("aside button dialog footer head menu nav select".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 #: Tags that a new block-level tag closes: their end tags may be left out.
 _OPEN_ENDED = frozenset("p li dt dd td th tr option".split())
@@ -75,6 +83,7 @@ class Block:
     linked: int
     boilerplate: bool
     article: bool
+    form: bool
     good: bool | None = None
 
 
@@ -100,19 +109,30 @@ def _is_unwanted(tag: str, attributes: str) -> bool:
     return any(map(_is_boilerplate_name, names))
 
 
+def count_words(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else len(_SIGNS.findall(text)))
+
+
+def _has_stop_words(block: Block) -> bool:
+    stops = sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in block.text.split())
+    if not block.text.isascii():
+        stops += sum(sign in STOP_SIGNS for sign in block.text)
+    return stops >= STOP_DENSITY * block.words
+
+
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page, in order."""
     blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag; whether it, or one around it, is boilerplate; is an article
+    #: tag; whether it, or one around it, is boilerplate; is an article; is a form
+    open_tags: list[tuple[str, bool, bool, bool]] = []
     links = 0
 
     def close_block() -> None:
         text = _WHITE.sub(" ", "".join(html.unescape(piece) for piece, _ in pieces)).strip()
         if text:
-            linked = sum(len(html.unescape(piece).split()) for piece, link in pieces if link)
-            _, boilerplate, article = open_tags[-1] if open_tags else ("", False, False)
-            blocks.append(Block(text, len(text.split()), linked, boilerplate, article))
+            linked = sum(count_words(html.unescape(piece)) for piece, link in pieces if link)
+            blocks.append(Block(text, count_words(text), linked, *(open_tags[-1][1:] if open_tags else (False,) * 3)))
         pieces.clear()
 
     at = 0
@@ -139,11 +159,11 @@ def blocks_of(page: str) -> list[Block]:
                     open_tags.pop()
             if tag == "hr":
                 continue
-            _, boilerplate, article = open_tags[-1] if open_tags else ("", False, False)
+            _, boilerplate, article, form = open_tags[-1] if open_tags else ("", False, False, False)
             unwanted = tag in _BOILERPLATE_TAGS or tag == "header" and not article or (
                 tag not in ("body", "html", *_ARTICLE_TAGS) and _is_unwanted(tag, found[4])
             )
-            open_tags.append((tag, boilerplate or unwanted, article or tag in _ARTICLE_TAGS))
+            open_tags.append((tag, boilerplate or unwanted, article or tag in _ARTICLE_TAGS, form or tag == "form"))
     tail = page[at:]
     pieces.append((tail, links > 0))
     close_block()
@@ -152,18 +172,24 @@ def blocks_of(page: str) -> list[Block]:
 
 def classify(blocks: list[Block]) -> None:
     """Sets ``good`` of every block: first by its own figures, then by its neighbours."""
-    marked = any(b.article and not b.boilerplate for b in blocks)
+    in_forms = sum(b.words for b in blocks if b.form and not b.boilerplate)
+    framed = 2 * in_forms > sum(b.words for b in blocks if not b.boilerplate)
     for b in blocks:
-        stops = sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in b.text.split())
-        if b.boilerplate or marked and not b.article or b.linked >= LINK_DENSITY * b.words and b.words > 1:
+        if b.boilerplate or b.form and not framed or b.linked >= LINK_DENSITY * b.words and b.words > 1:
             b.good = False
-        elif b.words >= LEAST_WORDS and stops >= STOP_DENSITY * b.words:
+        elif b.words >= LEAST_WORDS and _has_stop_words(b):
             b.good = True
+    inside = sum(b.words - b.linked for b in blocks if b.article and b.good is not False)
+    if inside and inside >= max((b.words for b in blocks if b.good and not b.article), default=0):
+        for b in blocks:
+            b.good = b.good if b.article else False
     decided = [b.good for b in blocks]
-    distance = _nearest(blocks, decided)
-    for b, label in zip(blocks, distance):
+    for b, label in zip(blocks, _nearest(blocks, decided)):
         if b.good is None:
             b.good = b.article if label is None else label
+    if not any(b.good for b in blocks):
+        for b, label in zip(blocks, decided):
+            b.good = label is None and not b.form
 
 
 def _nearest(blocks: list[Block], decided: list[bool | None]) -> list[bool | None]:

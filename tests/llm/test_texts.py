@@ -139,6 +139,16 @@ def test_quality_field_learns_and_matches_enumeration():
     assert np.allclose(field.marginals([chain])[0][0], expected / total, atol=1e-6)
 
 
+def test_quality_is_learnt_from_long_documents(spark):
+    rows = [(k, "\n".join((prose(8).replace("\n", " ") if k % 2 else "### $$$ !!!") for _ in range(81))) for k in range(60)]
+    docs = spark.createDataFrame([*rows, (60, "$ " * 90_000), (61, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(61)], "doc_id long, quality int")
+    field = line_quality.train_on(docs, labels)
+    good, bad = field.score([t for k, t in rows if k % 2]), field.score([t for k, t in rows if not k % 2])
+    assert good.min() > 0.9 and bad.max() < 0.1
+    assert {r["doc_id"] for r in line_quality.keep_good_documents(docs, labels).collect()} >= {k for k, _ in rows if k % 2}
+
+
 def test_secret_scans_reuse_the_ledger(spark, tmp_path):
     # made-up credentials
     texts = ["é token = 'abcdefghijkl' x", "AKIA" + "Z" * 14 + " " + "0f" * 8, "password: short", None]
@@ -185,6 +195,24 @@ def test_main_text_leaves_out_hidden_and_named_boilerplate(around):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize("text", [
+    "这是关于一个人和大海的故事，他在那里住了很久，也不想离开。", "Это история о человеке и о море, которое он знал и любил с самого детства.",
+    "Questa è la storia di un uomo e del mare che non ha mai lasciato per tutta la vita.", "It is a short page.",
+    "Tämä on kertomus miehestä ja merestä, jonka hän tunsi hyvin jo lapsuudestaan asti.",
+])
+def test_main_text_of_any_language_and_length(text):
+    assert main_text(f"<body><ul><li><a href=1>more stories</a></ul><div>{text}</div></body>") == text
+
+
+def test_main_text_tells_frames_and_teasers_from_the_article():
+    text = "It is the story of a man and of the sea that he knew well, and of the days that he spent on it."
+    login = "<form><label>Name</label> <input><label>It is the name that you gave to us when you came to the site for the first time</label></form>"
+    assert main_text(f"<body><form action=page.aspx><div id=menu>Menu</div><div><p>{text}</p></div></form></body>") == text
+    assert main_text(f"<body>{login}<p>{text}</p><p>{text}</p></body>") == f"{text}\n{text}"
+    assert main_text("<body><form><label>Name</label><input><button>Go</button></form></body>") == ""
+    assert main_text(f"<body><div>{text}</div><article><a href=2>Another story</a></article></body>") == text
+
+
 def test_main_text_goes_on_after_drawings_and_keeps_formulas():
     page = """<body><p>It is known to all of us <svg aria-hidden="true" aria-label="a > b"/>that the area is
     <math display="block"><mi>A</mi><mo>=</mo><mspace width="1em"/><mi>b</mi></math> and that it is not <math hidden/>more.
