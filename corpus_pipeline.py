@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm import byte_bpe, decontaminate, jaccard_join, line_dedup, line_quality
-from ledgercast.llm.documents import read_documents, small_batches, tokenizer_file
+from ledgercast.llm.documents import read_documents, small_batches, tokenizer_file, unused_name
 from ledgercast.session import run_folder, table_path
 
 
@@ -24,11 +24,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that an earlier document holds go; a document left without any text goes too."""
     small_batches(spark)
-    kept = line_dedup.drop_repeated_lines(docs)
-    changed = F.col("lines.n_dropped") > 0
+    lines = unused_name(docs, "lines")
+    kept = line_dedup.drop_repeated_lines(docs, result=lines)
+    changed = F.col(f"{lines}.n_dropped") > 0
     texts = kept.withColumns({
-        "text": F.when(changed, F.col("lines.kept")).otherwise(F.col("text")),
-        "n_chars": F.when(changed, F.char_length("lines.kept").cast("long")).otherwise(F.col("n_chars")),
+        "text": F.when(changed, F.col(f"{lines}.kept")).otherwise(F.col("text")),
+        "n_chars": F.when(changed, F.char_length(f"{lines}.kept").cast("long")).otherwise(F.col("n_chars")),
     })
     return texts.where(~changed | (F.trim("text") != "")).select(*docs.columns)
 
