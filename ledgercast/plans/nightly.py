@@ -83,7 +83,7 @@ def revenue_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     capacity = revenue.bonding_capacity(bonded, schedule, anchor, read_table(spark, root, "firms"))
     feats = cut_lineage(ledger_revenue_features(current, live))
     rows = revenue_model_rows(feats)
-    plan_feats = revenue_long.read_revenue_plan_features(spark, root, feats)
+    plan_feats = revenue_long.read_long_range_features(spark, root, feats)
     return {
         "revenue_timeline": revenue.revenue_timeline(current, forecast),
         "backlog_projection": revenue.backlog_projection(current, patched, forecast, probable),
@@ -95,8 +95,8 @@ def revenue_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "segment_backlog": revenue.segment_backlog(current, patched, schedule, split, probable, forecast),
         "revenue_walk_forward": revenue_models.ridge_walk_forward(rows),
         "revenue_projection": boosted.revenue_projection(rows, feats, probable),
-        "revenue_12m_backtest": revenue_long.long_range_backtest(plan_feats, 12, drop_last=12),
-        "revenue_15m_backtest": revenue_long.long_range_backtest(plan_feats, 15),
+        "revenue_12m_backtest": revenue_long.long_range_backtest(plan_feats, 12, drop_last=12, embargo=True),
+        "revenue_15m_backtest": revenue_long.long_range_backtest(plan_feats, 15, embargo=True),
         "revenue_12m_projection": revenue_long.long_range_projection(plan_feats, 12),
         "revenue_15m_projection": revenue_long.long_range_projection(plan_feats, 15),
         "implied_revenue": implied_revenue(
@@ -109,6 +109,7 @@ def profit_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Gross profit backtests, projections, long-range and seasonal reports."""
     current = cut_lineage(read_current_ledger(spark, root))
     feats = profit.read_profit_features(spark, root, current)
+    long_feats = profit.read_long_range_features(spark, root, current)
     cells = read_table(spark, root, "workbook_cells")
     report = ledger_reports.seasonal_profit_report(current)
     return {
@@ -116,8 +117,8 @@ def profit_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "plan_lines": plan_lines(cells)[0],
         "profit_backtest": profit.profit_backtest(feats),
         "profit_projection": profit.profit_projection(feats),
-        "profit_long_range_backtest": profit.long_range_backtest(feats),
-        "profit_long_range_projection": profit.long_range_projection(feats),
+        "profit_long_range_backtest": profit.long_range_backtest(long_feats, embargo=True),
+        "profit_long_range_projection": profit.long_range_projection(long_feats),
         "seasonal_profit_report": report,
         "clamped_profit_forecast": plan_reports.clamp_forecast_to_plan(report, read_history(spark, root)),
     }

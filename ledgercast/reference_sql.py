@@ -16,6 +16,8 @@ _FRAGMENTS = {
     "schedule_coded": "sources/schedule_coded.sql",
     "seasonal_forecast": "plans/seasonal_forecast.sql",
     "plan_history": "sources/plan_history.sql",
+    "complete_history": "sources/complete_history.sql",
+    "replayed_pairs": "plans/replayed_pairs.sql",
     "model_rows": "operators/model_rows.sql",
     "workbook_lines": "sources/workbook_lines.sql",
 }

@@ -47,6 +47,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("firm_id", _L), ("kind", _S), ("label", _S), ("month", _I), ("year", _I),
         ("plan", T.ArrayType(_D, True)), ("written_at", T.TimestampType()),
     ),
+    "plan_archive": _schema(
+        ("firm_id", _L), ("kind", _S), ("label", _S), ("exported_on", T.DateType()),
+        *[(f"m{horizon}", _S) for horizon in range(1, 16)],
+    ),
     "workbook_cells": _schema(
         ("firm_id", _L), ("sheet", _S), ("row_no", _I), ("col_no", _I),
         ("text", _S), ("number", _D), ("date", T.DateType()),

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = [
-    "firms", "firm_ledger", "contract_schedule", "live_backlog", "plan_snapshots",
+    "firms", "firm_ledger", "contract_schedule", "live_backlog", "plan_snapshots", "plan_archive",
     "workbook_cells", "indicator_obs", "price_index_grid", "staff_ratios",
 ]
 
