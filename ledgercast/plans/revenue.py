@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import ALL_SEGMENT_CODES, segment_code
-from ledgercast.operators.series import month_steps, running_sum, take_last
+from ledgercast.operators.series import month_steps, roll_forward, running_sum, share_of_total, take_last
 from ledgercast.session import cut_lineage
 from ledgercast.sources.ledger import read_current_ledger, recorded_months
 from ledgercast.sources.schedule import probable_new_work, read_schedule
@@ -149,7 +149,7 @@ def backlog_projection(
         .withColumn("probable", F.coalesce("probable", F.lit(0.0)))
         .join(opening, "firm_id", "left")
     )
-    balance = F.col("opening") + running_sum(F.col("probable") - F.col("forecast"), ["firm_id"])
+    balance = roll_forward("opening", "probable", "forecast", ["firm_id"])
     fut = fut.select(
         "firm_id", "month", F.lit("forecast").alias("kind"),
         F.lit(None).cast("double").alias("backlog"), "forecast", "probable",
@@ -180,9 +180,7 @@ def segment_revenue_split(forecast: DataFrame, schedule: DataFrame) -> DataFrame
         .agg(F.sum("scheduled_revenue").alias("scheduled"))
     )
     joined = forecast.select("firm_id", "month", "forecast").join(sched, ["firm_id", "month"])
-    share = F.try_divide(
-        F.col("scheduled"), F.sum("scheduled").over(Window.partitionBy("firm_id", "month"))
-    )
+    share = share_of_total("scheduled", ["firm_id", "month"])
     return joined.select(
         "firm_id", "month", "segment_code", "scheduled", share.alias("share"), "forecast"
     ).withColumn("segment_forecast", F.col("forecast") * F.col("share"))
@@ -333,9 +331,7 @@ def segment_backlog(
         .groupBy("firm_id", "month", "segment_code")
         .agg(F.sum("backlog").alias("seg_backlog"))
     )
-    share = F.try_divide(
-        F.col("seg_backlog"), F.sum("seg_backlog").over(Window.partitionBy("firm_id", "month"))
-    )
+    share = share_of_total("seg_backlog", ["firm_id", "month"])
     hist = actual.join(sched, ["firm_id", "month"]).select(
         "firm_id", "month", "segment_code", "anchor_month", "backlog", share.alias("share")
     ).withColumn("segment_backlog", F.col("backlog") * F.col("share"))
@@ -363,9 +359,7 @@ def segment_backlog(
     fut = fut.select(
         "firm_id", "month", "segment_code", F.lit("forecast").alias("kind"),
         F.lit(None).cast("double").alias("share"), "segment_forecast", "probable",
-        (F.col("opening") + running_sum(F.col("probable") - F.col("segment_forecast"), keys)).alias(
-            "segment_backlog"
-        ),
+        roll_forward("opening", "probable", "segment_forecast", keys).alias("segment_backlog"),
     )
     act = hist.select(
         "firm_id", "month", "segment_code", F.lit("actual").alias("kind"), "share",

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+HISTORY_KEY = "spark.ledgercast.history.dir"
 
 
 def build_session(
@@ -69,6 +70,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def history_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps the table that it adds to on every run.
+
+    That is a folder under the setting ``spark.ledgercast.history.dir``, which has to be on shared storage.
+    Without the setting every run starts a new table.
+    """
+    root = spark.conf.get(HISTORY_KEY, None)
+    return f"{root.rstrip('/')}/{job}" if root else run_folder(spark, job)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the checkpoint folder so later stages need not replay its plan."""
     checkpoint_root(df.sparkSession)

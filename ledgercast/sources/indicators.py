@@ -139,13 +139,22 @@ def extend_trend(series: DataFrame, points: int = 12) -> DataFrame:
     return s.select("indicator", "month", "value", F.lit("observed").alias("kind")).unionByName(ext)
 
 
+def every_month(monthly: DataFrame) -> DataFrame:
+    """One row per indicator and month from its first to its last publication; a month without one keeps the last value."""
+    following = F.lead("month").over(Window.partitionBy("indicator").orderBy("month"))
+    until = F.coalesce(F.add_months("following", -1), F.col("month"))
+    return monthly.withColumn("following", following).select(
+        "indicator", F.explode(F.sequence("month", until, F.expr("INTERVAL 1 MONTH"))).alias("month"), "value"
+    )
+
+
 def observed_series(spark: SparkSession, root: str) -> DataFrame:
-    """Observed monthly indicator values: GDP and prime rate as published, CPI from the year grid."""
+    """Monthly indicator values up to the last publication: GDP and prime rate as published, CPI from the year grid."""
     obs = monthly_observations(parse_observations(read_table(spark, root, "indicator_obs")))
     cpi = cpi_from_grid(read_table(spark, root, "price_index_grid")).select(
         F.lit("CPI").alias("indicator"), "month", F.col("cpi").alias("value")
     )
-    return obs.filter(F.col("indicator") != "CPI").unionByName(cpi)
+    return every_month(obs.filter(F.col("indicator") != "CPI").unionByName(cpi))
 
 
 def monthly_indicators_job(spark: SparkSession, root: str) -> DataFrame:

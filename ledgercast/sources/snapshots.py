@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import horizon_sum, label_month
+from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import read_table
 
 KEY = ["firm_id", "kind", "closing_month"]
@@ -33,12 +34,6 @@ def with_closing_month(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("closing_month", F.make_date("year", "month", F.lit(1)))
 
 
-def label_mismatch(snapshots: DataFrame) -> DataFrame:
-    """Rows whose label does not name their own closing month."""
-    s = with_closing_month(snapshots)
-    return s.filter(~label_month("label").eqNullSafe(F.col("closing_month")))
-
-
 def with_sums(df: DataFrame) -> DataFrame:
     """Adds sum12..sum15: sums of the first 12..15 plan values, nulls skipped, 0 if all null."""
     for n in (12, 13, 14, 15):
@@ -71,31 +66,17 @@ def first_write_history(snapshots: DataFrame) -> DataFrame:
     return with_sums(out).select(*HISTORY_COLUMNS)
 
 
-def append_new_labels(history: DataFrame, new: DataFrame) -> DataFrame:
-    """History plus the snapshots of ``new`` whose key is not in it yet (first write wins)."""
-    fresh = first_write_history(new).join(history.select(*KEY), KEY, "left_anti")
-    return history.select(*HISTORY_COLUMNS).unionByName(fresh)
-
+def append_new_labels(snapshots: DataFrame, folder: str) -> DataFrame:
+    """Adds the snapshots whose key is new to the history table in ``folder`` and returns the whole table.
 
-def upsert_snapshots(history: DataFrame, new: DataFrame) -> DataFrame:
-    """History with ``new`` folded in (last write wins) and a status per key:
-    ``inserted`` for new keys, ``updated`` when the plan changed, ``unchanged`` otherwise."""
-    incoming = snapshot_history(new).select(*KEY, F.col("plan").alias("new_plan"),
-                                            F.col("written_at").alias("new_at"))
-    j = history.select(*KEY, "plan", "written_at").join(incoming, KEY, "full")
-    newer = F.col("new_at").isNotNull() & (
-        F.col("written_at").isNull()
-        | (F.struct("new_at", "new_plan") > F.struct("written_at", "plan"))
-    )
-    out = j.select(
-        *KEY,
-        F.when(newer, F.col("new_plan")).otherwise(F.col("plan")).alias("plan"),
-        F.when(newer, F.col("new_at")).otherwise(F.col("written_at")).alias("written_at"),
-        F.when(F.col("written_at").isNull(), F.lit("inserted"))
-        .when(newer & ~F.col("new_plan").eqNullSafe(F.col("plan")), F.lit("updated"))
-        .otherwise(F.lit("unchanged")).alias("status"),
-    )
-    return with_sums(out).select(*HISTORY_COLUMNS, "status")
+    The table is created when it is missing. What is in it stays as it is, so a rerun adds nothing.
+    """
+    spark, fresh = snapshots.sparkSession, first_write_history(snapshots)
+    spark.createDataFrame([], fresh.schema).write.mode("ignore").parquet(folder)
+    history = spark.read.schema(fresh.schema).parquet(folder)
+    # the new rows are fixed before the table that they were compared with grows
+    cut_lineage(fresh.join(history.select(*KEY), KEY, "left_anti").select(*HISTORY_COLUMNS)).write.mode("append").parquet(folder)
+    return spark.read.schema(fresh.schema).parquet(folder)
 
 
 def plan_horizons(history: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgercast.functions.columns import label_month
-from ledgercast.session import run_folder
+from ledgercast.session import history_folder
 from ledgercast.sources.snapshots import HISTORY_COLUMNS, KEY, with_closing_month, with_sums
 from ledgercast.sources.tables import SCHEMAS
 from ledgercast.streaming.merge import (
@@ -109,7 +109,7 @@ def read_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_plan_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fold the landed plan snapshots under ``root`` into a fresh history and return it."""
-    folder = run_folder(spark, "ingest_plan_snapshots")
+    """Fold the landed plan snapshots under ``root`` into the history and return it."""
+    folder = history_folder(spark, "ingest_plan_snapshots")
     start_snapshot_ingest(spark, landed_files(root, "plan_snapshots"), folder).awaitTermination()
     return read_snapshot_history(spark, folder)

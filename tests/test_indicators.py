@@ -32,6 +32,16 @@ def test_published_text_parsing(spark):
     assert got == [("2019-03-01", 21.384), ("2019-03-01", 256.1), ("2019-03-01", 1234.5), ("2019-03-14", 7.25)]
 
 
+def test_indicators_are_monthly_before_their_trend_is_fitted(spark, sf001):
+    series = indicators.observed_series(spark, sf001).toPandas()
+    for _, g in series.groupby("indicator"):
+        months = sorted(m.year * 12 + m.month for m in g.month)
+        assert months == list(range(months[0], months[-1] + 1))
+    rows = spark.createDataFrame([("A", "2020-01-01", 1.0), ("A", "2020-04-01", 2.0)], "indicator string, month string, value double")
+    got = indicators.every_month(rows.withColumn("month", F.to_date("month"))).orderBy("month").collect()
+    assert [r.value for r in got] == [1.0, 1.0, 1.0, 2.0]
+
+
 def test_trend_extends_to_next_january_on_a_line(spark):
     rows = [("A", f"2020-{m:02d}-01", 10.0 + 2 * m) for m in range(1, 10)]
     df = spark.createDataFrame(rows, "indicator string, month string, value double").withColumn(
