@@ -102,7 +102,7 @@ class WinTotal:
                 break
             low, high = (low, middle) if self.bounds(middle)[0] >= chance - slack - 1e-12 else (middle, high)
         reached, below = self.bounds(high)
-        return high, reached >= chance - ERROR and below <= chance + ERROR
+        return high + 0.0, reached >= chance - ERROR and below <= chance + ERROR
 
 
 def win_percentiles(sizes: np.ndarray, chances: np.ndarray) -> list[float]:

@@ -21,7 +21,7 @@ from ledgercast.plans import boosted, ledger_reports, plan_reports, profit, reve
 from ledgercast.plans.features import ledger_revenue_features, revenue_model_rows
 from ledgercast.session import checkpoint_root, cut_lineage
 from ledgercast.sources.ledger import read_current_ledger, recorded_months
-from ledgercast.sources.schedule import probable_new_work, read_schedule
+from ledgercast.sources.schedule import planning_totals, probable_new_work, read_schedule
 from ledgercast.sources.snapshots import read_history
 from ledgercast.sources.tables import read_table
 from ledgercast.sources.workbook import implied_revenue, latest_margin, plan_lines, planned_profit
@@ -70,13 +70,13 @@ def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
 def revenue_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All revenue, backlog, staffing, bonding and long-range reports, sharing their inputs."""
     current = cut_lineage(read_current_ledger(spark, root))
-    # The schedule is the largest input: each report re-reads only the columns it needs from
-    # the landed parquet instead of materializing a full copy of the table.
-    schedule = read_schedule(spark, root)
+    # the schedule is the largest input: it is read once for its totals and once for first rows
+    landed = read_schedule(spark, root)
+    schedule = cut_lineage(planning_totals(landed))
     live = read_table(spark, root, "live_backlog")
     forecast = cut_lineage(revenue.seasonal_revenue_forecast(current))
     patched = revenue.patch_live_backlog(current, live)
-    probable = probable_new_work(schedule)
+    probable = cut_lineage(probable_new_work(landed))
     anchor = recorded_months(current).groupBy("firm_id").agg(F.max("month").alias("anchor"))
     split = revenue.segment_revenue_split(forecast, schedule)
     bonded = revenue.bonded_revenue_split(forecast, schedule)
@@ -94,6 +94,7 @@ def revenue_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "staffing_demand": revenue.staffing_demand(schedule, anchor, read_table(spark, root, "staff_ratios")),
         "segment_backlog": revenue.segment_backlog(current, patched, schedule, split, probable, forecast),
         "revenue_walk_forward": revenue_models.ridge_walk_forward(rows),
+        "revenue_backtest": boosted.revenue_backtest(rows),
         "revenue_projection": boosted.revenue_projection(rows, feats, probable),
         "revenue_12m_backtest": revenue_long.long_range_backtest(plan_feats, 12, drop_last=12, embargo=True),
         "revenue_15m_backtest": revenue_long.long_range_backtest(plan_feats, 15, embargo=True),

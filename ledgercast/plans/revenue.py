@@ -27,7 +27,7 @@ from ledgercast.functions.columns import ALL_SEGMENT_CODES, segment_code
 from ledgercast.operators.series import month_steps, roll_forward, running_sum, share_of_total, take_last
 from ledgercast.session import cut_lineage
 from ledgercast.sources.ledger import read_current_ledger, recorded_months
-from ledgercast.sources.schedule import probable_new_work, read_schedule
+from ledgercast.sources.schedule import is_active, probable_new_work, read_schedule
 from ledgercast.sources.tables import read_table
 
 DEFAULT_BONDING_CEILING = 700_000_000.0
@@ -291,15 +291,15 @@ def role_ratios(ratios: DataFrame) -> DataFrame:
 
 
 def staffing_demand(schedule: DataFrame, anchor: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Staff per firm, month after the anchor, segment and role: active jobs x people per job."""
+    """Staff per firm, month after the anchor, segment and role: active jobs x people per job.
+
+    ``schedule`` has one row per job and month, or their number as ``active_jobs``.
+    """
+    jobs = F.col("active_jobs") if "active_jobs" in schedule.columns else is_active().cast("long")
     active = (
-        schedule.filter(
-            F.col("segment_code").isNotNull()
-            & F.col("scheduled_revenue").isNotNull()
-            & (F.col("scheduled_revenue") != 0)
-        )
+        schedule.filter(F.col("segment_code").isNotNull() & (jobs > 0))
         .groupBy("firm_id", "month", "segment_code")
-        .agg(F.count(F.lit(1)).alias("active_jobs"))
+        .agg(F.sum(jobs).alias("active_jobs"))
         .join(anchor, "firm_id")
         .filter(F.col("month") > F.col("anchor"))
     )

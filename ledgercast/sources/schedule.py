@@ -8,7 +8,7 @@ aggregates and joined back, which AQE splits when one key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import segment_code, weighted_amount
@@ -90,6 +90,23 @@ def probable_new_work(schedule: DataFrame) -> DataFrame:
     )
 
 
+def is_active(scheduled_revenue: str = "scheduled_revenue") -> Column:
+    """Whether a schedule row has revenue planned for its month."""
+    return F.coalesce(F.col(scheduled_revenue) != 0, F.lit(False))
+
+
+def planning_totals(schedule: DataFrame) -> DataFrame:
+    """The schedule reduced to one row per firm, month, segment code and bond flag, null groups included.
+
+    The splits, the bonding capacity, the segment backlog and the staffing demand add up the same columns
+    of it as of the schedule itself, so a run that makes all of them reads the largest table once.
+    """
+    return schedule.groupBy("firm_id", "month", "segment_code", "bonded").agg(
+        F.sum("scheduled_revenue").alias("scheduled_revenue"), F.sum("backlog").alias("backlog"),
+        F.count_if(is_active()).alias("active_jobs"),
+    )
+
+
 def monthly_schedule_totals(schedule: DataFrame) -> DataFrame:
     """Scheduled revenue, backlog and weighted work per firm, month, segment code and bond flag.
 
