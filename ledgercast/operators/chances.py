@@ -1,4 +1,4 @@
-"""Percentiles of a total of independent wins, each of which comes in whole or not at all.
+"""Totals of independent wins, each of which comes in whole or not at all: percentiles, and chances to exceed a limit.
 
 A percentile is right if the total stays at or below it with at least that chance, and below it with at
 most that chance, give or take a small allowed error. The error of every method here is bounded, and
@@ -15,12 +15,15 @@ the bound is checked for the very figures that are returned:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import erfc
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.session import cut_lineage
+
 #: Allowed error of a chance.
 ERROR = 0.02
 #: Cumulative chances and the standard normal quantiles that belong to them.
@@ -146,3 +149,82 @@ def total_percentiles(wins: DataFrame, keys: Sequence[str], size: str, chance: s
         *[F.when(F.col("normal"), F.col("expected") + z * deviation).otherwise(F.col(name)).alias(name)
           for name, (_, z) in PERCENTILES.items()],
     )
+
+
+def chances_over_limits(
+    sizes: np.ndarray, chances: np.ndarray, since: np.ndarray, limits: np.ndarray, at: np.ndarray, reach: float
+) -> np.ndarray:
+    """Chance that the wins which count by time ``at[k]`` add up to more than ``limits[k]``, per k.
+
+    Win i counts from time ``since[i]`` on; ``at`` is in ascending order. Totals are dealt to a grid so fine that
+    all roundings together move a total by more than ``reach`` with a chance of at most ``_SLIP``. Totals beyond
+    the highest limit are not followed, since wins only add to them.
+    """
+    order = np.argsort(since, kind="stable")
+    sizes, chances, since = sizes[order], chances[order], since[order]
+    # a win that lowers the total is a sure loss together with a chance to be spared it
+    sure = np.concatenate([[0.0], np.cumsum(np.minimum(sizes, 0))])
+    odds, turns = np.where(sizes < 0, 1 - chances, chances), np.abs(sizes)
+    counted = np.searchsorted(since, at, side="right")
+    room, most = limits - sure[counted], np.concatenate([[0.0], np.cumsum(turns)])[counted]
+    out = np.where(room < 0, 1.0, 0.0)
+    open_ = (room >= 0) & (room < most)
+    if not open_.any():
+        return out
+    step = reach / np.sqrt(max(1, len(turns)) * np.log(2 / _SLIP) / 2)
+    grid = np.zeros(int(room[open_].max() / step) + 1)
+    grid[0] = 1.0
+    done = 0
+    for k in np.flatnonzero(open_):
+        for turn, chance in zip(turns[done:counted[k]], odds[done:counted[k]]):
+            cell = min(int(turn / step), len(grid))
+            upper = turn / step - int(turn / step)
+            moved = np.zeros(len(grid) + 1)
+            moved[cell:-1] = grid[:len(grid) - cell]
+            grid = (1 - chance) * grid + chance * ((1 - upper) * moved[:-1] + upper * np.concatenate([[0.0], moved[:-2]]))
+        done = counted[k]
+        out[k] = 1 - grid[:int(room[k] / step) + 1].sum()
+    return np.clip(out, 0.0, 1.0)
+
+
+def limit_risks(limits: DataFrame, wins: DataFrame, key: str, time: str, size: str, chance: str) -> DataFrame:
+    """``limits`` with the number of wins so far, the expected total and ``risk``, the chance to exceed the limit.
+
+    ``limits`` has ``key``, ``time``, ``limit`` and ``reach``, by which a total may be misjudged. A win counts from
+    its ``time`` on. Where the sums that Spark aggregates show that the total is close enough to a normal
+    distribution they are all that is needed; only the wins of other keys are gathered, one key in a task.
+    """
+    a, p = F.col(size), F.col(chance)
+    open_ = p * (1 - p)
+    sums = wins.groupBy(key, time).agg(
+        F.count("*").alias("wins"), F.sum(a * p).alias("expected"), F.sum(a * a * open_).alias("variance"),
+        F.sum(F.abs(a * a * a) * open_ * (p * p + (1 - p) * (1 - p))).alias("third"),
+    )
+    so_far = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    names = ["wins", "expected", "variance", "third"]
+    both = limits.withColumn("asked", F.lit(True)).join(sums, [key, time], "full")
+    totals = both.withColumns({c: F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c in names}).where("asked").drop("asked")
+    close = F.try_divide(_BERRY_ESSEEN * F.col("third"), F.pow("variance", F.lit(1.5))) <= 0.45 * ERROR
+    totals = cut_lineage(totals.withColumn("normal", F.coalesce(close, F.lit(False))))
+
+    def score(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        asked = asked[asked["limit"].notna()].sort_values(time)
+        normal = asked["normal"].to_numpy(bool)
+        risk = np.zeros(len(asked))
+        far = (asked["limit"] - asked["expected"])[normal] / np.sqrt(2 * asked["variance"][normal])
+        risk[normal] = [erfc(x) / 2 for x in far]
+        if not normal.all():
+            rest = asked[~normal]
+            moments = [pd.to_datetime(rows[time]).to_numpy() for rows in (found, rest)]
+            risk[~normal] = chances_over_limits(
+                found[size].to_numpy(float), found[chance].to_numpy(float), moments[0],
+                rest["limit"].to_numpy(float), moments[1], float(rest["reach"].iloc[0]),
+            )
+        return asked[[key, time]].assign(risk=risk)
+
+    few = wins.join(totals.where("NOT normal").select(key).distinct(), key, "left_semi").select(key, time, size, chance)
+    kinds = dict(totals.dtypes)
+    risks = totals.groupBy(key).cogroup(few.groupBy(key)).applyInPandas(
+        score, f"{key} {kinds[key]}, {time} {kinds[time]}, risk double"
+    )
+    return totals.drop("variance", "third", "normal", "reach").join(risks, [key, time], "left")

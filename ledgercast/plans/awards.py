@@ -18,10 +18,10 @@ from ledgercast.sources.tables import read_table
 
 def open_pursuits(schedule: DataFrame, anchor: DataFrame, months: int = 12) -> DataFrame:
     """Contracts that may be awarded in the ``months`` after their firm's anchor, with ``chance`` from 0 to 1."""
-    firsts = first_rows(schedule, ["firm_id", "month", "amount", "probability"])
+    firsts = first_rows(schedule, ["firm_id", "month", "amount", "probability", "bonded"])
     known = firsts.where(F.col("amount").isNotNull() & F.col("probability").between(0, 100))
     near = known.join(anchor, "firm_id").where(months_between_int("month", "anchor").between(1, months))
-    return near.select("firm_id", "contract", "month", "amount", (F.col("probability") / 100).alias("chance"))
+    return near.select("firm_id", "contract", "month", "amount", "bonded", (F.col("probability") / 100).alias("chance"))
 
 
 def award_range(pursuits: DataFrame) -> DataFrame:

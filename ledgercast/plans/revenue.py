@@ -412,7 +412,7 @@ def bonded_revenue_split_job(spark: SparkSession, root: str) -> DataFrame:
     return bonded_revenue_split(seasonal_revenue_forecast(current), read_schedule(spark, root))
 
 
-def _bonding(spark: SparkSession, root: str) -> DataFrame:
+def read_bonding_capacity(spark: SparkSession, root: str) -> DataFrame:
     current = read_current_ledger(spark, root)
     schedule = read_schedule(spark, root)
     forecast = seasonal_revenue_forecast(current)
@@ -423,11 +423,11 @@ def _bonding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bonding_capacity_job(spark: SparkSession, root: str) -> DataFrame:
-    return _bonding(spark, root)
+    return read_bonding_capacity(spark, root)
 
 
 def bonded_forecast_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return bonded_forecast_summary(_bonding(spark, root))
+    return bonded_forecast_summary(read_bonding_capacity(spark, root))
 
 
 def staffing_demand_job(spark: SparkSession, root: str) -> DataFrame:

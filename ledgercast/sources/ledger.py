@@ -15,6 +15,7 @@ partitioning instead of shuffling again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,8 +45,8 @@ def parse_ledger(raw: DataFrame) -> DataFrame:
     return raw.withColumn("month_start", month_from_text("month"))
 
 
-def load_current_ledger(raw: DataFrame) -> LedgerLoad:
-    """Resolve the raw feed into the current ledger and a quarantine table.
+def load_current_ledger(raw: DataFrame, measures: Sequence[str] = MEASURES) -> LedgerLoad:
+    """Resolve the raw feed into the current ledger, with ``measures``, and a quarantine table.
 
     Per firm-month the row with the latest ``loaded_at`` wins; exact repeats count once.
     When different rows share the latest ``loaded_at`` the firm-month is quarantined.
@@ -72,7 +73,7 @@ def load_current_ledger(raw: DataFrame) -> LedgerLoad:
     current = grouped.filter(~tied).select(
         "firm_id",
         F.col("month_start").alias("month"),
-        *[F.col(f"top.row.{m}").alias(m) for m in MEASURES],
+        *[F.col(f"top.row.{m}").alias(m) for m in measures],
         F.col("top.row.loaded_at").cast("timestamp").alias("loaded_at"),
         is_placeholder(F.col("top.row.revenue")).alias("is_placeholder"),
         F.col("revisions").cast("int").alias("revisions"),
@@ -84,12 +85,12 @@ def load_current_ledger(raw: DataFrame) -> LedgerLoad:
     return LedgerLoad(current=current, quarantine=bad_month.unionByName(tied_rows))
 
 
-def current_ledger(raw: DataFrame) -> DataFrame:
-    return load_current_ledger(raw).current
+def current_ledger(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    return load_current_ledger(raw, measures).current
 
 
-def read_current_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return current_ledger(read_table(spark, root, "firm_ledger"))
+def read_current_ledger(spark: SparkSession, root: str, measures: Sequence[str] = MEASURES) -> DataFrame:
+    return current_ledger(read_table(spark, root, "firm_ledger"), measures)
 
 
 def write_ledger_table(current: DataFrame, path: str) -> None:
