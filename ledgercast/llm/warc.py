@@ -260,7 +260,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "web_archive")
     write_archives(spark.read.parquet(table_path(root, "pages")), f"{folder}/warc")
     stored = F.col("headers")["warc-type"] == "response"
-    read_archives(spark, f"{folder}/warc").select(
+    found = read_archives(spark, f"{folder}/warc").select(
         _page_id(F.col("headers")["warc-record-id"]).alias("page_id"),
         F.when(stored, F.octet_length("payload")).otherwise(F.col("http")["content-length"]).cast("long").alias("payload_bytes"),
         F.when(stored, F.sha2("payload", 256)).otherwise(
@@ -269,7 +269,8 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("headers")["warc-type"].alias("record_type"),
         _page_id(F.col("headers")["warc-refers-to"]).alias("refers_to"),
         "archive", "begin", "end", "problem", F.col("problem").isNotNull().alias("gap"),
-    ).write.partitionBy("gap").parquet(f"{folder}/read")
-    return spark.read.parquet(f"{folder}/read").where("NOT gap").select(
+    )
+    found.write.partitionBy("gap").parquet(f"{folder}/read")
+    return spark.read.schema(found.schema).parquet(f"{folder}/read").where("NOT gap").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
