@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm.components import connected_components
@@ -198,9 +198,10 @@ def _first_pass(meetings: DataFrame) -> DataFrame:
     A text that others were copied from meets more groups than its copies do, and is closest to all.
     """
     typical = meetings.groupBy("id").agg(F.sum("total").alias("typical"))
-    centre = F.max(F.struct("typical", "id")).over(Window.partitionBy("shingle"))
-    there = meetings.join(typical, "id").select(centre["id"].alias("a"), F.col("id").alias("b"))
-    return there.where("a <> b").distinct()
+    there = meetings.select("shingle", "id").join(typical, "id")
+    # any of several that are equally typical will do
+    centres = there.groupBy("shingle").agg(F.max_by("id", "typical").alias("a"))
+    return there.join(centres, "shingle").select("a", F.col("id").alias("b")).where("a <> b").distinct()
 
 
 def _second_pass(meetings: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
@@ -239,8 +240,9 @@ def similar_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text
 
     leaders = members.where("group = unit").select(F.col("group").alias("id"), "units")
     postings = sketched.join(leaders, "id").select(F.posexplode("prefix").alias("at", "shingle"), "id", "n", "units")
-    total = F.sum("units").over(Window.partitionBy("shingle"))
-    meetings = cut_lineage(postings.withColumn("total", total).where("total > 1").drop("units"))
+    # sums and a join instead of a window: a shingle that very many groups share can be split over tasks
+    totals = postings.groupBy("shingle").agg(F.sum("units").alias("total")).where("total > 1")
+    meetings = cut_lineage(postings.join(totals, "shingle").drop("units"))
 
     sizes = sketched.drop("prefix")
     within = members.where("group <> unit").select(F.col("group").alias("a"), F.col("unit").alias("b"))

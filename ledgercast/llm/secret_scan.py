@@ -72,10 +72,13 @@ def scan_versions(versions: DataFrame, row_id: str, text: str, ledger: str) -> D
     """``row_id`` and ``findings`` of every row of ``versions``; scans only blobs new to ``ledger``."""
     spark = versions.sparkSession
     body = whole_text(text)
-    addressed = versions.select(F.col(row_id).alias("id"), F.unhex(F.sha2(body, 256)).alias("blob"))
+    blob = F.unhex(F.sha2(body, 256)).alias("blob")
+    addressed = versions.select(F.col(row_id).alias("id"), blob)
     seen = _ledger(spark, ledger).where(F.col("rules") == RULES_VERSION).select("blob").distinct()
-    contents = versions.select(F.unhex(F.sha2(body, 256)).alias("blob"), body.alias("text"))
-    unseen = contents.join(seen, "blob", "left_anti").dropDuplicates(["blob"])
+    # addresses decide what is new; then only one row of each new blob brings its text
+    row = F.xxhash64(F.col(row_id)).alias("row")
+    chosen = versions.select(blob, row).join(seen, "blob", "left_anti").groupBy("blob").agg(F.min("row").alias("row"))
+    unseen = versions.select(blob, row, body.alias("text")).join(chosen, ["blob", "row"]).dropDuplicates(["blob", "row"])
     unseen.select(
         "blob", secret_spans(F.col("text")).alias("findings"), F.lit(RULES_VERSION).alias("rules")
     ).write.mode("append").parquet(ledger)
