@@ -6,6 +6,7 @@ import json
 import os
 
 from ledgercast.plans.nightly import read_published
+from ledgercast.sources import landing
 from ledgercast.sources.landing import load_landed_files
 
 
@@ -40,3 +41,16 @@ def test_files_become_tables(spark, scratch_dir):
     assert read_published(spark, f"{out}/tables", "schedule").count() == 2
     assert "a lot" in read_published(spark, f"{out}/quarantine", "ledger").first()["record"]
     assert read_published(spark, f"{out}/quarantine", "plans").count() == 1
+
+
+def test_numbers_are_read_without_opening_the_file_again(spark, scratch_dir, monkeypatch):
+    landed, seen = os.path.join(scratch_dir, "landed"), []
+    for feed in landing.RECORD_FEEDS:
+        put(landed, f"{feed}/a.json", "[]")
+    put(landed, "plans/kind=revenue/a.csv", ",".join(["firm_id", "label", "month", "year", "written_at", *map(str, range(1, 16))]))
+    put(landed, "indicators/indicator=GDP/a.csv", "observed,value")
+    publish = landing.publish
+    monkeypatch.setattr(landing, "publish", lambda *args: seen.append(spark.conf.get(landing.EXACT_DIGITS)) or publish(*args))
+    before = spark.conf.get(landing.EXACT_DIGITS)
+    load_landed_files(spark, landed, os.path.join(scratch_dir, "loaded"))
+    assert seen == ["false", "false"] and spark.conf.get(landing.EXACT_DIGITS) == before
