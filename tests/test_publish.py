@@ -45,3 +45,13 @@ def test_reports_from_schedule_totals_equal_those_from_the_schedule(spark, odd):
         a, b = (x.toPandas().sort_values(key).reset_index(drop=True) for x in (whole, reduced))
         assert len(a) > 0
         pd.testing.assert_frame_equal(a, b)
+
+
+def test_joint_run_reads_the_books_once_for_all_reports(spark, odd, monkeypatch):
+    given, published = [], {}
+    for name in ("revenue_reports", "profit_reports"):
+        monkeypatch.setattr(nightly, name, lambda spark, root, *shared, name=name: given.append(shared) or {name: shared[0]})
+    monkeypatch.setattr(nightly, "publish", lambda reports, out, run_id: published.update(reports))
+    nightly.publish_reports_job(spark, odd)
+    assert published.keys() == {"revenue_reports", "profit_reports"}
+    assert len(given[0]) == 2 and all(a is b for a, b in zip(*given))
