@@ -60,16 +60,6 @@ def moment_columns(features: Sequence[str], target: str, window: Window | None =
 # ---------------------------------------------------------------- solvers (run in tasks)
 
 
-def _standardized(cxx: np.ndarray, cxy: np.ndarray, standardize: bool):
-    k = cxy.shape[0]
-    if standardize:
-        var = np.clip(np.diag(cxx), 0.0, None)
-        scale = np.where(var > 0, np.sqrt(var), 1.0)
-    else:
-        scale = np.ones(k)
-    return cxx / np.outer(scale, scale), cxy / scale, scale
-
-
 def _min_norm(g: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Solution of g w = c of least norm, g symmetric positive semi-definite."""
     d = np.sqrt(np.clip(np.diag(g), 0.0, None))
@@ -84,11 +74,18 @@ def _min_norm(g: np.ndarray, c: np.ndarray) -> np.ndarray:
     return vecs @ (inv * (vecs.T @ c))
 
 
-def _ridge(g: np.ndarray, c: np.ndarray, n: float, alpha: float) -> np.ndarray:
-    """argmin SSE + alpha |w|^2 given per-row moments g = cov(x), c = cov(x, y)."""
-    if alpha <= 0:
-        return _min_norm(g, c)
-    return np.linalg.solve(n * g + alpha * np.eye(len(c)), n * c)
+def _min_norm_weights(g: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """:func:`_min_norm` of many fits at once: ``g`` is (fits, k, k) and ``c`` (fits, k)."""
+    d = np.sqrt(np.clip(np.diagonal(g, axis1=-2, axis2=-1), 0.0, None))
+    eq = np.where(d > 0, d, 1.0)
+    ge = g / (eq[:, :, None] * eq[:, None, :])
+    lam = np.linalg.eigvalsh(ge)
+    regular = lam.min(axis=-1) > lam.max(axis=-1) * 1e-12
+    w = np.empty_like(c)
+    w[regular] = np.linalg.solve(ge[regular], (c / eq)[regular][..., None])[..., 0] / eq[regular]
+    for at in np.flatnonzero(~regular):
+        w[at] = _min_norm(g[at], c[at])
+    return w
 
 
 def ridge_weights(g: np.ndarray, c: np.ndarray, n: np.ndarray, alpha: float) -> np.ndarray:
@@ -203,27 +200,63 @@ def _enet(g: np.ndarray, c: np.ndarray, alpha: float, l1_ratio: float) -> np.nda
     return _enet_active(g, c, l1, l2)
 
 
-def solve_row(n, mx, my, cxx, cxy, method: str, alpha: float, l1_ratio: float, standardize: bool):
-    """Intercept, coefficients, centres and scales for one set of moments.
+def _enet_weights(g: np.ndarray, c: np.ndarray, alpha: float, l1_ratio: float, rounds: int = 60) -> np.ndarray:
+    """:func:`_enet` of many fits at once: the sign patterns of all of them move together, and the few
+    fits that do not settle that way are solved one by one."""
+    k, l1, l2 = c.shape[1], alpha * l1_ratio, alpha * (1 - l1_ratio)
+    w, open_ = np.empty_like(c), np.arange(len(c))
+    if l2 > 0:
+        h = g + l2 * np.eye(k)
+        slack = l1 * 1e-9 + 1e-12 * (1.0 + np.abs(c).max(axis=1, keepdims=True))
+        s = np.sign(np.linalg.solve(h, c[..., None])[..., 0])
+        for _ in range(rounds):
+            act = s != 0
+            # an inactive coordinate keeps an equation of its own, whose solution is 0
+            system = np.where(act[:, :, None] & act[:, None, :], h[open_], np.eye(k) * ~act[:, :, None])
+            cand = np.linalg.solve(system, np.where(act, c[open_] - l1 * s, 0.0)[..., None])[..., 0]
+            flipped = act & (np.sign(cand) != s)
+            grad = c[open_] - (h[open_] @ cand[..., None])[..., 0]
+            violating = ~act & (np.abs(grad) > l1 + slack[open_])
+            moving = (flipped | violating).any(axis=1)
+            w[open_[~moving]] = cand[~moving]
+            s = np.where(violating, np.sign(grad), np.where(flipped, 0.0, s))[moving]
+            open_ = open_[moving]
+            if not len(open_):
+                break
+    for at in open_:
+        w[at] = _enet(g[at], c[at], alpha, l1_ratio)
+    return w
+
+
+def solve_rows(n, mx, my, cxx, cxy, method: str, alpha: float, l1_ratio: float, standardize: bool):
+    """Intercepts, coefficients, centres and scales for many sets of moments, a row each.
 
     A row is predicted as intercept + sum coef * (x - centre) / scale; with
     standardisation the centres are the feature means (so the intercept is the
     target mean), without it they are 0 and the intercept is the usual one.
     """
-    mx = np.asarray(mx, dtype=float)
-    cxy = np.asarray(cxy, dtype=float)
-    k = len(mx)
-    cxx = np.asarray(cxx, dtype=float).reshape(k, k)
-    g, c, scale = _standardized(cxx, cxy, standardize)
+    k = mx.shape[1]
+    cxx = cxx.reshape(-1, k, k)
+    scale = np.ones_like(mx)
+    if standardize:
+        var = np.clip(np.diagonal(cxx, axis1=1, axis2=2), 0.0, None)
+        scale = np.where(var > 0, np.sqrt(var), 1.0)
+    g, c = cxx / (scale[:, :, None] * scale[:, None, :]), cxy / scale
     if method == "enet":
-        w = _enet(g, c, alpha, l1_ratio)
-    elif method == "ridge":
-        w = _ridge(g, c, float(n), alpha)
+        w = _enet_weights(g, c, alpha, l1_ratio)
+    elif method == "ridge" and alpha > 0:
+        w = ridge_weights(g, c, n[:, None], alpha)
     else:
-        w = _min_norm(g, c)
-    centres = mx if standardize else np.zeros(k)
-    intercept = float(my) - float(np.dot(w, (mx - centres) / scale))
-    return intercept, w, centres, scale
+        w = _min_norm_weights(g, c)
+    centres = mx if standardize else np.zeros_like(mx)
+    return my - (w * ((mx - centres) / scale)).sum(axis=1), w, centres, scale
+
+
+def solve_row(n, mx, my, cxx, cxy, method: str, alpha: float, l1_ratio: float, standardize: bool):
+    """:func:`solve_rows` for one set of moments."""
+    one = [np.asarray(v, dtype=float)[None] for v in (n, mx, my, np.ravel(cxx), cxy)]
+    intercept, w, centres, scale = solve_rows(*one, method, alpha, l1_ratio, standardize)
+    return float(intercept[0]), w[0], centres[0], scale[0]
 
 
 FIT_SCHEMA_FIELDS = [
@@ -266,16 +299,17 @@ def fit_from_moments(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                b, w, m, s = solve_row(r["n"], r["mx"], r["my"], r["cxx"], r["cxy"], r["fit_method"],
-                                       r["fit_alpha"], r["fit_l1"], standardize)
-                rec = [r[k] for k in keys] + [int(r["n"]), b, w.tolist(), m.tolist(), s.tolist()]
+            # the fits of one method and penalty are solved together
+            kinds = pdf.groupby(["fit_method", "fit_alpha", "fit_l1"], sort=False, dropna=False)
+            for (how, penalty, ratio), part in kinds:
+                n, my = part["n"].to_numpy(float), part["my"].to_numpy(float)
+                mx, cxx, cxy = (np.stack(part[m].to_numpy()).astype(float) for m in ("mx", "cxx", "cxy"))
+                b, w, m, s = solve_rows(n, mx, my, cxx, cxy, how, penalty, ratio, standardize)
+                out = part[list(keys)].assign(n=part["n"], intercept=b, coefs=list(w), means=list(m), scales=list(s))
                 if score:
-                    x = np.asarray(r["fit_x"], dtype=float)
-                    rec.append(float(b + np.dot(w, (x - m) / s)))
-                out.append(rec)
-            yield pd.DataFrame(out, columns=names)
+                    x = np.stack(part["fit_x"].to_numpy()).astype(float)
+                    out["prediction"] = b + (w * ((x - m) / s)).sum(axis=1)
+                yield out[names]
 
     return moments.select(*cols).mapInPandas(run, schema)
 

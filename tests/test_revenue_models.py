@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ledgercast.operators.linear import solve_row
+from ledgercast.operators.linear import solve_row, solve_rows
 from ledgercast.plans import revenue_models as rm
 from ledgercast.plans.features import FEATURES, TARGET, read_model_rows
 from ledgercast.reference_sql import reference_sql
@@ -143,3 +143,20 @@ def test_champion_prefers_first_on_ties(spark):
 def test_scaling_matches_reference_sql(spark, request, folder, name, job):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), reference_sql(f"plans/{name}.sql"), root, ["firm_id", "feature"])
+
+
+@pytest.mark.parametrize("method, alpha, l1_ratio", [("ols", 0.0, 0.0), ("ridge", 2.0, 0.0), ("enet", 0.5, 0.5), ("enet", 5.0, 0.9)])
+def test_fits_solved_together_meet_their_optimality_conditions(method, alpha, l1_ratio):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(40, 30, 4)) * [1, 10, 100, 1000]
+    x[::5, :, 1] = 2 * x[::5, :, 0]  # some fits have no single least-squares solution
+    y = x @ [3.0, 0.0, 0.02, 0.001] + draw.normal(size=(40, 30))
+    xc, yc = x - x.mean(1, keepdims=True), y - y.mean(1, keepdims=True)
+    cxx, cxy = np.einsum("fni,fnj->fij", xc, xc) / 30, np.einsum("fni,fn->fi", xc, yc) / 30
+    b, w, centres, scales = solve_rows(np.full(40, 30.0), x.mean(1), y.mean(1), cxx, cxy, method, alpha, l1_ratio, True)
+    z = xc / scales[:, None]
+    left = np.einsum("fni,fn->fi", z, yc - np.einsum("fni,fi->fn", z, w)) / 30
+    l1, l2 = {"ols": (0, 0), "ridge": (0, alpha / 30), "enet": (alpha * l1_ratio, alpha * (1 - l1_ratio))}[method]
+    assert np.allclose(b, y.mean(1)) and np.allclose(centres, x.mean(1))
+    assert np.allclose((left - l2 * w)[w != 0], (l1 * np.sign(w))[w != 0], atol=1e-8)
+    assert (np.abs(left[w == 0]) <= l1 + 1e-8).all()
