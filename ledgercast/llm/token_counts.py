op3_token_counts: count most new words without a whole encoding

Symptom: counting tokens took 758 CPU seconds per GB of documents, nearly all of it in Python.
Evidence: in a profile 70 % of the time went into encoding words that were not in the cache, and most of each such call into finding the pieces of a word that is a single piece.
Fix: words of ASCII letters go straight to the tokenizer's merges; a word with punctuation at its end is the sum of two cached counts; other words are encoded as before. Words are looked up text by text, so no set of the words of 500 texts is built.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1110 -> 604 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 88 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8817 -> 5037 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 220 -> 131 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 412 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,10 @@
 
 Ordinary texts are counted word by word: the tokenizer drops white space and never lets a token
 cross it, so a text has as many tokens as its words have, and the count of a word seen before is
-looked up. A huge text is encoded in overlapping chunks with token offsets. Two neighbouring
+looked up. The tokenizer also ignores case and starts a new token where punctuation follows a letter,
+so most new words need its merges only, not a whole encoding.
+
+A huge text is encoded in overlapping chunks with token offsets. Two neighbouring
 chunks are spliced at a boundary that both encodings have and that white space precedes: nothing
 left of such a boundary can change what stands right of it. If an overlap holds no such boundary,
 it is widened, up to the whole rest of the text.
@@ -13,6 +16,7 @@ default counts them. Repeated rows are counted each on their own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,32 +33,47 @@ OVERLAP_CHARS = 512
 MAX_TOKENS = 2_048
 _KNOWN_WORDS = 200_000
 _LONG_WORD = 64
+#: A letter, then punctuation up to the end. Apostrophes can belong to the letters beside them, and <, > and | to special tokens.
+_PUNCTUATED = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:;=?@\[-`{}~]+)", re.DOTALL)
+
+
+class WordTokens(dict[str, int]):
+    """Tokens of a word, counted when it is first looked up; short words are remembered."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> int:
+        count = self._count(word)
+        if len(word) <= _LONG_WORD:
+            if len(self) >= _KNOWN_WORDS:
+                self.clear()
+            self[word] = count
+        return count
+
+    def _count(self, word: str) -> int:
+        if word.isascii() and word.isalpha():
+            return len(self.merge(word)) if word.islower() else self[word.lower()]
+        if parts := _PUNCTUATED.fullmatch(word):
+            return self[parts[1]] + self[parts[2]]
+        return len(self.tokenizer.encode(word, add_special_tokens=False))
 
 
 class TokenCounter:
-    """Counts tokens with one tokenizer; remembers the counts of short words."""
+    """Counts tokens with one tokenizer."""
 
     def __init__(self, tokenizer: Tokenizer, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS):
         self.tokenizer, self.chunk, self.overlap = tokenizer, chunk, overlap
-        self.known: dict[str, int] = {"": 0}
+        self.word_tokens = WordTokens(tokenizer)
 
     def counts(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
-        words = [text.replace("\n", " ").split(" ") if len(text) <= self.chunk else [] for text in texts]
-        if len(self.known) > _KNOWN_WORDS:
-            self.known = {"": 0}
-        unknown = list(set().union(*words) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        fresh = {word: len(tokens) for word, tokens in zip(unknown, encoded)}
-        self.known.update(fresh)
-        totals = [
-            sum(map(self.known.__getitem__, parts)) if len(text) <= self.chunk else self.count_huge(text)
-            for text, parts in zip(texts, words)
-        ]
-        for word in fresh:
-            if len(word) > _LONG_WORD:
-                del self.known[word]
-        return totals
+        return [self.count_words(text) if len(text) <= self.chunk else self.count_huge(text) for text in texts]
+
+    def count_words(self, text: str) -> int:
+        """Tokens of a text, word by word."""
+        return sum(map(self.word_tokens.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _starts(self, text: str, begin: int, end: int) -> np.ndarray:
         """Start of every token of ``text[begin:end]``, as positions in ``text``."""

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from ledgercast.llm import byte_bpe, decontaminate, jaccard_join, line_dedup, line_quality, secret_scan, sharding
 from ledgercast.llm.documents import tokenizer_file
 from ledgercast.llm.main_text import main_text
-from ledgercast.llm.token_counts import TokenCounter
+from ledgercast.llm.token_counts import TokenCounter, WordTokens
 
 DRAW = random.Random(3)
 WORDS = ["alpha", "beta", "Gamma", "delta's", "épée", "12", "42nd", "naïve", "zeta-eta", "--", "über", "ok."]
@@ -55,6 +55,33 @@ def test_chunked_token_counts_equal_whole_encodings():
     assert counter.counts(texts) == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+class RecordingTokenizer:
+    """A tokenizer that notes what it encodes."""
+
+    def __init__(self, tokenizer):
+        self.model, self.encoded, self._encode = tokenizer.model, [], tokenizer.encode
+
+    def encode(self, text, **options):
+        self.encoded.append(text)
+        return self._encode(text, **options)
+
+
+def test_words_count_as_their_whole_encodings():
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())
+    # made-up words: every way in which letters, signs and digits can meet
+    signs = [*map(chr, range(33, 127)), *"éßİΣªŉ½²日\u0301\u0338\t\xa0", "'s", "'LL", "<|endoftext|>", "..."]
+    words = ["", *(a + b for a in signs for b in signs), *("".join(DRAW.choices(signs, k=DRAW.randint(3, 12))) for _ in range(20_000))]
+    known = WordTokens(tokenizer)
+    assert [known[word] for word in words] == [len(x) for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+
+def test_common_words_need_no_whole_encoding():
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())
+    text, recording = "The cat, the CAT! An épée, an épée.", RecordingTokenizer(tokenizer)
+    assert TokenCounter(recording).counts([text] * 2) == [len(tokenizer.encode(text, add_special_tokens=False))] * 2
+    assert sorted(recording.encoded) == ["!", ",", ".", "épée"]
+
+
 def test_tree_encoding_equals_whole_encoding_and_decodes():
     encoding = byte_bpe.load_encoding(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     for text in [t or "" for t in TEXTS] + ["日本語" * 400, "a  \n\n b\t" * 300, "it's we'll " * 99]:
