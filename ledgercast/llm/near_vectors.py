op2_projection_collisions: compare the members of a list in blocks, and deal pairs out before measuring them

Symptom: a few tasks ran far longer than the rest when many vectors were nearly equal.
Evidence: in the stage that reads the sorted lists, the longest task took 4.2 s and the median 0.15 s on data with a large group of near copies. Each pair of members was compared on its own, so a list of 1,000 cost hundreds of times one of 30. Where vectors are broadcast, the pairs of such a list also stayed in one task for their exact cosines.
Fix: members of a list are compared 256 by 256 with one matrix product over the lists they share. Pairs are dealt out by id before their vectors are joined, and a vector's length is worked out once, not for every pair.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 546 -> 333 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9929 -> 2072 s, shuffle 18.54 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 400 -> 114 s, peak JVM execution memory of a task 438 -> 472 MB; with hot keys, at 0.6 GB of input CPU 2640 -> 848 s, shuffle 2.47 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 348 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -29,6 +29,9 @@ from ledgercast.session import cut_lineage, table_path
 LEAST_COSINE = 0.95
 LISTS_A_VECTOR = 20
 MISSED = 0.001
+#: Rows of a list that are compared with as many others at once, and pairs that are passed on at once.
+BLOCK_ROWS = 256
+PAIRS_AT_ONCE = 50_000
 _SEED = 7
 
 
@@ -82,22 +85,37 @@ def _entries(projections: dict[int, Projections]):
     return enter
 
 
-def _padded(lists: pd.Series) -> np.ndarray:
-    """Each row's lists in ascending order, then -1."""
-    sizes = lists.map(len).to_numpy() // 4
-    out = np.full((len(lists), sizes.max()), -1, dtype=np.int32)
-    out[np.arange(out.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(lists), dtype=np.int32)
-    return out
+def _members(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that several of ``rows`` are in, and for each row a 1 where it is in such a list."""
+    lists, at, count = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    several = count > 1
+    row, column = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.cumsum(several) - 1
+    members = np.zeros((len(rows), several.sum()), dtype=np.float32)
+    members[row[several[at]], column[at[several[at]]]] = 1
+    return lists[several], members
 
 
-def _shared(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair of rows: how many lists both are in, and the first of them."""
-    count, first = np.zeros(len(left), dtype=np.int32), np.full(len(left), -1, dtype=np.int32)
-    for column in right.T:
-        hit = (left == column[:, None]).any(axis=1) & (column >= 0)
-        first[hit & (count == 0)] = column[hit & (count == 0)]
-        count += hit
-    return count, first
+def _pairs_in_list(
+    this: int, own: list[np.ndarray], value: np.ndarray, done: int, window: float, least: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of list ``this`` that collide there and share enough lists, but none before it.
+
+    ``own`` has each row's lists, ``value`` the ascending sort values. Pairs among the first ``done`` rows are left out.
+    """
+    for right in range(done - done % BLOCK_ROWS, len(own), BLOCK_ROWS):
+        for left in range(0, right + 1, BLOCK_ROWS):
+            before, after = slice(left, left + BLOCK_ROWS), slice(right, right + BLOCK_ROWS)
+            if value[right] - value[before][-1] > window:
+                continue
+            lists, members = _members(own[before] + (own[after] if left < right else []))
+            # a single list before this one outweighs all others
+            weights = np.where(lists < this, -len(lists), 1).astype(np.float32)
+            shared = (members[:len(own[before])] * weights) @ members[-len(own[after]):].T
+            near = value[after] - value[before][:, None] <= window
+            a, b = np.nonzero((shared >= least) & near)
+            a, b = a + left, b + right
+            new = (a < b) & (b >= done)
+            yield a[new], b[new]
 
 
 def _collisions(projections: dict[int, Projections]):
@@ -115,31 +133,32 @@ def _collisions(projections: dict[int, Projections]):
             if not len(rows):
                 continue
             size, lists, value, ids = (rows[c].to_numpy() for c in ("size", "list", "value", "id"))
-            own = _padded(rows["lists"])
-            window, least = np.array([rules[s] for s in size]).T
-            right = np.arange(max(1, old), len(rows))  # pairs among carried rows are done
-            for back in range(1, len(rows)):
-                right = right[right >= back]
-                left = right - back
-                near = (lists[left] == lists[right]) & (size[left] == size[right])
-                right = right[near & (value[right] - value[left] <= window[right])]
-                if not len(right):
-                    break
-                count, first = _shared(own[right - back], own[right])
-                found = right[(count >= least[right]) & (first == lists[right])]
-                if len(found):
-                    a, b = ids[found - back], ids[found]
-                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            carried = rows[(lists == lists[-1]) & (size == size[-1]) & (value >= value[-1] - window[-1])]
+            own = [np.frombuffer(x, dtype=np.int32) for x in rows["lists"]]
+            begins = np.flatnonzero((np.diff(lists, prepend=-1) != 0) | (np.diff(size, prepend=-1) != 0))
+            found, waiting = [], 0
+            for begin, end in zip(begins, [*begins[1:], len(rows)]):
+                done = max(0, old - begin)  # pairs among carried rows are done
+                for a, b in _pairs_in_list(lists[begin], own[begin:end], value[begin:end], done, *rules[size[begin]]):
+                    found.append((ids[begin + a], ids[begin + b]))
+                    waiting += len(a)
+                    if waiting >= PAIRS_AT_ONCE:
+                        yield _ordered(found)
+                        found, waiting = [], 0
+            if waiting:
+                yield _ordered(found)
+            carried = rows[(lists == lists[-1]) & (size == size[-1]) & (value >= value[-1] - rules[size[-1]][0])]
 
     return read
 
 
-def _cosine(a: str, b: str) -> Column:
-    def dot(x: str, y: str) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, term: total + term)
+def _ordered(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """Pairs of ids, the smaller one first."""
+    a, b = map(np.concatenate, zip(*pairs))
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
 
-    return dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda total, term: total + term)
 
 
 def near_vector_links(vectors: DataFrame) -> DataFrame:
@@ -149,9 +168,12 @@ def near_vector_links(vectors: DataFrame) -> DataFrame:
     entries = vectors.mapInPandas(_entries(projections), "size int, list int, value float, id long, lists binary")
     lists = entries.repartition("size", "list").sortWithinPartitions("size", "list", "value")
     pairs = lists.mapInPandas(_collisions(projections), "a long, b long")
-    left = vectors.select(F.col("id").alias("a"), F.col("vector").alias("va"))
-    right = vectors.select(F.col("id").alias("b"), F.col("vector").alias("vb"))
-    return pairs.join(left, "a").join(right, "b").where(_cosine("va", "vb") >= LEAST_COSINE).select("a", "b")
+    measured = vectors.withColumn("length", F.sqrt(_dot("vector", "vector")))
+    left = measured.select(F.col("id").alias("a"), F.col("vector").alias("va"), F.col("length").alias("la"))
+    right = measured.select(F.col("id").alias("b"), F.col("vector").alias("vb"), F.col("length").alias("lb"))
+    # one list can hold most of the pairs, so they are dealt out again before their vectors are compared
+    paired = pairs.repartition("a").join(left, "a").join(right, "b")
+    return paired.where(_dot("va", "vb") / F.col("la") / F.col("lb") >= LEAST_COSINE).select("a", "b")
 
 
 def link_vectors(vectors: DataFrame, row_id: str, vector: str) -> DataFrame:
