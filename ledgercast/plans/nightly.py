load_landed_files: read files once when all their records are readable, and only the new run of each table

Symptom: a load of 0.10 GB of tables read 13.0 million rows for 0.96 million rows of report.
Evidence: each feed's files were parsed twice, for its table and for its quarantine, and each written table was scanned twice, once only to find its newest run.
Fix: writing a table now counts its unreadable records, and the files are parsed again only for feeds that have some. The report reads the run just written; a feed without readable records keeps its last run, as before.
Effect: at 1 GB of input CPU 1189 -> 988 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 17.16 -> 9.23 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6256 -> 3853 s, shuffle 12.33 -> 12.33 GB, spill 3.88 -> 3.85 GB, read 103.54 -> 55.65 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1618 -> 871 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 17.17 -> 9.24 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -61,8 +61,13 @@ def publish(
     return out_df
 
 
-def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """The newest published run of a report."""
+def read_published(spark: SparkSession, out: str, name: str, run_id: str | None = None) -> DataFrame:
+    """The given run of a report, or the newest one that has rows.
+
+    All runs are searched for the newest one, so pass ``run_id`` where it is known.
+    """
+    if run_id:
+        return spark.read.parquet(f"{out.rstrip('/')}/{name}/run={run_id}")
     df = spark.read.parquet(f"{out.rstrip('/')}/{name}")
     newest = df.agg(F.max("run").alias("run"))
     return df.join(newest, "run", "left_semi").drop("run")

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgercast.functions.columns import clean_number, month_from_text, parse_published_date
-from ledgercast.plans.nightly import publish, read_published
+from ledgercast.plans.nightly import new_run_id, publish, read_published
 from ledgercast.session import with_setting
 from ledgercast.sources.landed import HORIZONS, snapshot_csv_schema
 from ledgercast.sources.tables import SCHEMAS
@@ -31,10 +31,14 @@ EXACT_DIGITS = "spark.sql.json.enableExactStringParsing"
 
 @dataclass
 class Landed:
-    """A feed's typed rows, and the records that cannot be read: what is readable of them, and the whole ``record``."""
+    """A feed's typed rows, and the records that cannot be read: what is readable of them, and the whole ``record``.
+
+    Once ``rows`` are written, ``seen`` tells how many records were ``readable`` and ``unreadable``.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
+    seen: Observation
 
 
 def typed(raw: DataFrame, schema: T.StructType) -> Landed:
@@ -50,8 +54,9 @@ def typed(raw: DataFrame, schema: T.StructType) -> Landed:
     broken = F.when(wrong, F.to_json(F.struct(*names)))
     if UNREADABLE in raw.columns:
         broken = F.coalesce(UNREADABLE, broken)
-    read = raw.select(*values, broken.alias("record"))
-    return Landed(read.where("record IS NULL").drop("record"), read.where("record IS NOT NULL"))
+    read, seen = raw.select(*values, broken.alias("record")), Observation()
+    counted = read.observe(seen, F.count_if(F.col("record").isNull()).alias("readable"), F.count("record").alias("unreadable"))
+    return Landed(counted.where("record IS NULL").drop("record"), read.where("record IS NOT NULL"), seen)
 
 
 def read_records(spark: SparkSession, path: str, table: str) -> Landed:
@@ -77,6 +82,7 @@ def read_landed(spark: SparkSession, folder: str) -> dict[str, Landed]:
     feeds["plans"] = Landed(
         plans.rows.select(*[c for c in SCHEMAS["plan_snapshots"].fieldNames() if c != "plan"], F.array(*horizons).alias("plan")),
         plans.quarantine,
+        plans.seen,
     )
     feeds["indicators"] = read_typed_csv(spark, f"{folder}/indicators", SCHEMAS["indicator_obs"])
     return feeds
@@ -111,9 +117,20 @@ def arrivals(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_landed_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Writes one typed table and one quarantine per feed under ``out``, and returns what arrived."""
-    feeds = read_landed(spark, folder)
+    """Writes one typed table and one quarantine per feed under ``out``, and returns what arrived.
+
+    The files of a feed are read a second time only if some of its records are unreadable.
+    """
+    feeds, run = read_landed(spark, folder), new_run_id()
     with with_setting(spark, EXACT_DIGITS, "false"):
-        publish({feed: landed.rows for feed, landed in feeds.items()}, f"{out}/tables")
-        publish({feed: landed.quarantine for feed, landed in feeds.items()}, f"{out}/quarantine")
-    return arrivals({feed: read_published(spark, f"{out}/tables", feed) for feed in feeds})
+        publish({feed: landed.rows for feed, landed in feeds.items()}, f"{out}/tables", run)
+        seen = {feed: landed.seen.get for feed, landed in feeds.items()}
+        broken = {
+            feed: landed.quarantine if seen[feed]["unreadable"] else landed.quarantine.where("false")
+            for feed, landed in feeds.items()
+        }
+        publish(broken, f"{out}/quarantine", run)
+    # a run without rows does not replace the one before it
+    return arrivals({
+        feed: read_published(spark, f"{out}/tables", feed, run if seen[feed]["readable"] else None) for feed in feeds
+    })

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from ledgercast.plans.nightly import read_published
 from ledgercast.sources import landing
 from ledgercast.sources.landing import load_landed_files
@@ -54,3 +56,38 @@ def test_numbers_are_read_without_opening_the_file_again(spark, scratch_dir, mon
     before = spark.conf.get(landing.EXACT_DIGITS)
     load_landed_files(spark, landed, os.path.join(scratch_dir, "loaded"))
     assert seen == ["false", "false"] and spark.conf.get(landing.EXACT_DIGITS) == before
+
+
+HORIZONS = ",".join(str(h) for h in range(1, 16))
+
+
+@pytest.fixture()
+def small_feeds(scratch_dir):
+    """A folder with one made-up record per feed."""
+    landed = os.path.join(scratch_dir, "landed")
+    put(landed, "ledger/a.json", '[{"firm_id": 1, "month": "2025-01", "revenue": 5}]')
+    put(landed, "schedule/a.json", '[{"seq": 1, "firm_id": 1, "month": "2025-03-01", "scheduled_revenue": 7}]')
+    put(landed, "live_backlog/a.json", '[{"line_id": 1, "firm_id": 1, "backlog": 3, "as_of": "2025-01-31"}]')
+    put(landed, "plans/kind=revenue/a.csv", f"firm_id,label,month,year,written_at,{HORIZONS}\n1,x,1,2025,,10{',' * 14}\n")
+    put(landed, "indicators/indicator=GDP/a.csv", "observed,value\n2019-03-14,2\n")
+    return landed
+
+
+def test_files_are_read_again_only_for_unreadable_records(spark, small_feeds, scratch_dir, monkeypatch):
+    put(small_feeds, "ledger/b.json", '[{"firm_id": 1, "month": "2025-02", "revenue": "a lot"}]')  # broken on purpose
+    published, publish = [], landing.publish
+    monkeypatch.setattr(landing, "publish", lambda reports, *args: published.append(reports) or publish(reports, *args))
+    arrived = load_landed_files(spark, small_feeds, os.path.join(scratch_dir, "loaded"))
+    plans = {feed: df._jdf.queryExecution().optimizedPlan().toString() for feed, df in published[1].items()}
+    assert [feed for feed, plan in plans.items() if "Relation [" in plan] == ["ledger"]
+    # and of the tables only the new run
+    assert arrived._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 5
+    assert arrived.count() == 5
+
+
+def test_a_feed_without_records_keeps_its_last_run(spark, small_feeds, scratch_dir):
+    out = os.path.join(scratch_dir, "loaded")
+    before = sorted(load_landed_files(spark, small_feeds, out).collect())
+    put(small_feeds, "ledger/a.json", "[]")
+    assert sorted(load_landed_files(spark, small_feeds, out).collect()) == before
+    assert read_published(spark, f"{out}/quarantine", "ledger").count() == 0
